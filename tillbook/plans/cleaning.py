@@ -119,6 +119,11 @@ def money_sum(col: str) -> F.Column:
     return F.sum(F.col(col).cast(MONEY_SUM_TYPE)).cast("double")
 
 
+def exact_mean(col: str) -> F.Column:
+    """Mean of a two-decimal double column from its exact decimal sum."""
+    return F.sum(F.col(col).cast(MONEY_SUM_TYPE)).cast("double") / F.count(col).cast("double")
+
+
 def monthly_kpis(clean: DataFrame) -> DataFrame:
     """Orders, cleaned revenue, mean discount and distinct customers per month."""
     return (
@@ -127,7 +132,7 @@ def monthly_kpis(clean: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("transaction_id").alias("orders"),
             F.coalesce(money_sum("amount"), F.lit(0.0)).alias("revenue"),
-            F.avg("discount_pct").alias("avg_discount"),
+            exact_mean("discount_pct").alias("avg_discount"),
             F.count_distinct("customer_id").alias("customers"),
         )
         .orderBy("month")
@@ -142,7 +147,7 @@ def monthly_kpis_by_store(clean: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("transaction_id").alias("orders"),
             F.coalesce(money_sum("amount"), F.lit(0.0)).alias("revenue"),
-            F.avg("discount_pct").alias("avg_discount"),
+            exact_mean("discount_pct").alias("avg_discount"),
             F.count_distinct("customer_id").alias("customers"),
         )
         .orderBy("store_id", "month")
@@ -192,3 +197,87 @@ def monthly_revenue_by_product(clean: DataFrame) -> DataFrame:
         .groupBy("product_id", month_start("transaction_date").alias("month"))
         .agg(F.coalesce(money_sum("amount"), F.lit(0.0)).alias("revenue"))
     )
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the input tables registered as views.
+
+CLEAN_TRANSACTIONS_SQL = """
+SELECT t.transaction_id, t.transaction_date, t.customer_id, t.store_id, t.product_id,
+       t.quantity, CAST(t.discount_pct AS DOUBLE) AS discount_pct, t.payment_method,
+       CAST(t.gross_amount AS DOUBLE) AS gross_amount,
+       CAST(p.price AS DOUBLE) AS unit_price,
+       round_even(CAST(p.price AS DOUBLE) * CAST(t.quantity AS DOUBLE)
+                  * (1.0 - CAST(t.discount_pct AS DOUBLE)) * 100.0, 0) / 100.0 AS computed_amount,
+       round_even(CAST(p.price AS DOUBLE) * CAST(t.quantity AS DOUBLE)
+                  * (1.0 - CAST(t.discount_pct AS DOUBLE)) * 100.0, 0) / 100.0 AS amount
+FROM txns t LEFT JOIN products p ON p.product_id = t.product_id
+WHERE t.quantity > 0 AND CAST(t.discount_pct AS DOUBLE) >= 0.0
+  AND CAST(t.discount_pct AS DOUBLE) <= 0.9
+"""
+
+AMOUNT_ROUNDING_SQL = """
+WITH r AS (
+  SELECT t.transaction_id,
+         CAST(p.price AS DOUBLE) * CAST(t.quantity AS DOUBLE)
+           * (1.0 - CAST(t.discount_pct AS DOUBLE)) AS x
+  FROM txns t JOIN products p ON p.product_id = t.product_id
+  WHERE t.quantity > 0 AND CAST(t.discount_pct AS DOUBLE) >= 0.0
+    AND CAST(t.discount_pct AS DOUBLE) <= 0.9 AND p.price IS NOT NULL
+)
+SELECT transaction_id, x, round_even(x * 100.0, 0) / 100.0 AS amount,
+       round_even(x * 100.0, 0) <> round(x * 100.0) AS differs
+FROM r
+"""
+
+_CLEAN_CTE = "clean AS (" + CLEAN_TRANSACTIONS_SQL + ")"
+
+_KPI_MEASURES = """
+COUNT(DISTINCT transaction_id) AS orders,
+CAST(COALESCE(SUM(CAST(amount AS DECIMAL(38,2))), 0) AS DOUBLE) AS revenue,
+CAST(SUM(CAST(discount_pct AS DECIMAL(38,2))) AS DOUBLE) / COUNT(discount_pct) AS avg_discount,
+COUNT(DISTINCT customer_id) AS customers
+"""
+
+MONTHLY_KPIS_SQL = (
+    "WITH "
+    + _CLEAN_CTE
+    + f"""
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, {_KPI_MEASURES}
+FROM clean WHERE transaction_date IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+)
+
+MONTHLY_KPIS_BY_STORE_SQL = (
+    "WITH "
+    + _CLEAN_CTE
+    + f"""
+SELECT store_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month, {_KPI_MEASURES}
+FROM clean WHERE transaction_date IS NOT NULL AND store_id IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+)
+
+REVENUE_RECONCILIATION_SQL = (
+    "WITH "
+    + _CLEAN_CTE
+    + """,
+g AS (
+  SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+         CAST(SUM(gross_amount) AS DOUBLE) AS gross_revenue, COUNT(*) AS gross_rows
+  FROM txns WHERE transaction_date IS NOT NULL GROUP BY 1
+),
+c AS (
+  SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+         CAST(COALESCE(SUM(CAST(amount AS DECIMAL(38,2))), 0) AS DOUBLE) AS clean_revenue,
+         COUNT(*) AS clean_rows
+  FROM clean WHERE transaction_date IS NOT NULL GROUP BY 1
+)
+SELECT COALESCE(g.month, c.month) AS month, g.gross_revenue, c.clean_revenue,
+       g.gross_revenue - c.clean_revenue AS gap,
+       COALESCE(g.gross_rows, 0) AS gross_rows, COALESCE(c.clean_rows, 0) AS clean_rows
+FROM g FULL OUTER JOIN c ON g.month = c.month
+ORDER BY 1
+"""
+)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import next_month_text
 from tillbook.functions.rounding import round_cents_exact
+from tillbook.plans.cleaning import CLEAN_TRANSACTIONS_SQL
 
 LINEAR = "linear_regression"
 NAIVE = "naive_mean_last3"
@@ -137,3 +138,111 @@ def revenue_trend(kpis: DataFrame, forecast: DataFrame) -> DataFrame:
         F.lit(False).alias("is_last_actual"),
     )
     return actual.unionByName(point).orderBy("month", "series")
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the input tables registered as views.
+
+_KPIS_CTE = f"""
+clean AS ({CLEAN_TRANSACTIONS_SQL}),
+kpis AS (
+  SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+         CAST(COALESCE(SUM(CAST(amount AS DECIMAL(38,2))), 0) AS DOUBLE) AS revenue
+  FROM clean WHERE transaction_date IS NOT NULL GROUP BY 1
+)"""
+
+
+def _forecast_ctes(keys: str, method: str) -> str:
+    """CTEs ``pos``, ``lastt``, ``f`` and ``fc`` forecasting each series in ``series``."""
+    part = f"PARTITION BY {keys}" if keys else ""
+    group = f"GROUP BY {keys}" if keys else ""
+    sel = f"{keys}, " if keys else ""
+    linear = {"auto": "n >= 6", "linear": "TRUE", "naive": "FALSE"}[method]
+    return f"""
+pos AS (
+  SELECT {sel} month, revenue,
+         row_number() OVER ({part} ORDER BY month) - 1 AS t
+  FROM series
+),
+lastt AS (SELECT *, MAX(t) OVER ({part}) AS last_t FROM pos),
+f AS (
+  SELECT {sel} COUNT(*) AS n, MAX(month) AS last_month,
+         regr_intercept(revenue, t) AS a, regr_slope(revenue, t) AS b, AVG(revenue) AS mean,
+         AVG(revenue) FILTER (WHERE t > last_t - 3) AS naive
+  FROM lastt {group}
+),
+fc AS (
+  SELECT {sel} strftime(last_month + INTERVAL 1 MONTH, '%Y-%m') AS forecast_month,
+         CASE WHEN {linear} THEN 'linear_regression' ELSE 'naive_mean_last3' END AS method,
+         round_even(CASE WHEN {linear} THEN COALESCE(a, mean) + COALESCE(b, 0) * n
+                    ELSE naive END, 2) AS forecast_revenue
+  FROM f WHERE n > 0
+)"""
+
+
+def _forecast_sql(series_cte: str, keys: str, method: str) -> str:
+    return f"WITH {series_cte}, {_forecast_ctes(keys, method)} SELECT * FROM fc"
+
+
+_CHAIN_SERIES = _KPIS_CTE + ", series AS (SELECT month, revenue FROM kpis)"
+
+FORECAST_NEXT_MONTH_SQL = _forecast_sql(_CHAIN_SERIES, "", "auto")
+FORECAST_LINEAR_SQL = _forecast_sql(_CHAIN_SERIES, "", "linear")
+FORECAST_NAIVE_SQL = _forecast_sql(_CHAIN_SERIES, "", "naive")
+
+FORECAST_BY_STORE_SQL = _forecast_sql(
+    f"""clean AS ({CLEAN_TRANSACTIONS_SQL}),
+series AS (
+  SELECT store_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+         CAST(COALESCE(SUM(CAST(amount AS DECIMAL(38,2))), 0) AS DOUBLE) AS revenue
+  FROM clean WHERE transaction_date IS NOT NULL AND store_id IS NOT NULL GROUP BY 1, 2
+)""",
+    "store_id",
+    "auto",
+)
+
+FORECAST_BY_PRODUCT_SQL = _forecast_sql(
+    f"""clean AS ({CLEAN_TRANSACTIONS_SQL}),
+series AS (
+  SELECT product_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+         CAST(COALESCE(SUM(CAST(amount AS DECIMAL(38,2))), 0) AS DOUBLE) AS revenue
+  FROM clean WHERE transaction_date IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2
+)""",
+    "product_id",
+    "auto",
+)
+
+FORECAST_BACKTEST_SQL = f"""
+WITH {_KPIS_CTE},
+pos AS (SELECT month, revenue, row_number() OVER (ORDER BY month) - 1 AS t FROM kpis),
+w AS (
+  SELECT month, revenue, t,
+         COUNT(*) OVER prior AS k,
+         regr_intercept(revenue, t) OVER prior AS a,
+         regr_slope(revenue, t) OVER prior AS b,
+         AVG(revenue) OVER prior AS mean,
+         AVG(revenue) OVER (ORDER BY month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS naive
+  FROM pos
+  WINDOW prior AS (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+f AS (
+  SELECT month, CASE WHEN k >= 6 THEN 'linear_regression' ELSE 'naive_mean_last3' END AS method,
+         round_even(CASE WHEN k >= 6 THEN COALESCE(a, mean) + COALESCE(b, 0) * t
+                    ELSE naive END, 2) AS forecast,
+         revenue AS actual
+  FROM w WHERE k >= 1
+)
+SELECT month, method, forecast, actual, forecast - actual AS error FROM f ORDER BY month
+"""
+
+REVENUE_TREND_SQL = f"""
+WITH {_CHAIN_SERIES}, {_forecast_ctes("", "auto")}
+SELECT month, revenue, 'actual' AS series,
+       month = (SELECT MAX(month) FROM kpis) AS is_last_actual
+FROM kpis
+UNION ALL
+SELECT CAST(strptime(forecast_month || '-01', '%Y-%m-%d') AS DATE), forecast_revenue,
+       'forecast', FALSE
+FROM fc
+ORDER BY 1, 3
+"""

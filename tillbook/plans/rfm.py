@@ -26,7 +26,8 @@ from tillbook.operators.ranking import (
     percentiles_from_ranked,
     rank_within,
 )
-from tillbook.plans.cleaning import money_sum
+from tillbook.plans.cleaning import CLEAN_TRANSACTIONS_SQL, money_sum
+from tillbook.plans.reports import CUSTOMER_SPEND_TIERS_SQL
 
 TOP_CUSTOMERS = 5
 MARKER_DIVISOR = 50.0
@@ -223,3 +224,80 @@ def customer_profile(customers: DataFrame, tiers: DataFrame, scores: DataFrame)
             "RFM_Score",
         )
     )
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the input tables registered as views.
+
+_METRICS_CTE = f"""
+clean AS ({CLEAN_TRANSACTIONS_SQL}),
+anchor AS (SELECT MAX(transaction_date) AS a FROM clean),
+metrics AS (
+  SELECT customer_id,
+         CAST(date_diff('day', MAX(transaction_date), (SELECT a FROM anchor)) AS INTEGER) AS recency,
+         COUNT(DISTINCT transaction_id) AS frequency,
+         CAST(COALESCE(SUM(CAST(amount AS DECIMAL(38,2))), 0) AS DOUBLE) AS monetary
+  FROM clean WHERE customer_id IS NOT NULL GROUP BY customer_id
+)"""
+
+
+def _bin_sql(edges: str, value: str) -> str:
+    return " + ".join(["1"] + [f"CAST({edges}[{i}] < {value} AS INTEGER)" for i in range(1, 5)])
+
+
+_SCORES_CTE = f"""{_METRICS_CTE},
+edges AS (
+  SELECT quantile_cont(CAST(recency AS DOUBLE), [0.2, 0.4, 0.6, 0.8]) AS re,
+         quantile_cont(monetary, [0.2, 0.4, 0.6, 0.8]) AS me,
+         COUNT(*) AS n
+  FROM metrics
+),
+ranks AS (
+  SELECT customer_id, row_number() OVER (ORDER BY frequency, customer_id) AS k FROM metrics
+),
+scores AS (
+  SELECT m.customer_id, m.recency, m.frequency, m.monetary,
+         CAST(6 - ({_bin_sql("e.re", "CAST(m.recency AS DOUBLE)")}) AS INTEGER) AS "R",
+         CAST(greatest(1, (5 * (r.k - 1) + e.n - 2) // (e.n - 1)) AS INTEGER) AS "F",
+         CAST({_bin_sql("e.me", "m.monetary")} AS INTEGER) AS "M"
+  FROM metrics m JOIN ranks r ON r.customer_id = m.customer_id CROSS JOIN edges e
+),
+scored AS (
+  SELECT *, CAST("R" * 100 + "F" * 10 + "M" AS INTEGER) AS "RFM_Score" FROM scores
+)"""
+
+RFM_METRICS_SQL = f"WITH {_METRICS_CTE} SELECT * FROM metrics"
+
+RFM_SCORES_SQL = f"WITH {_SCORES_CTE} SELECT * FROM scored"
+
+GLOBAL_RANK_SQL = f"""WITH {_METRICS_CTE}
+SELECT customer_id, frequency,
+       CAST(row_number() OVER (ORDER BY frequency, customer_id) AS BIGINT) AS rank
+FROM metrics"""
+
+QUANTILE_BINS_SQL = f"""WITH {_METRICS_CTE},
+edges AS (SELECT quantile_cont(monetary, [0.2, 0.4, 0.6, 0.8]) AS me FROM metrics)
+SELECT m.customer_id, m.monetary, CAST({_bin_sql("e.me", "m.monetary")} AS INTEGER) AS bin
+FROM metrics m CROSS JOIN edges e"""
+
+TOP_CUSTOMERS_SQL = f"""WITH {_METRICS_CTE}
+SELECT customer_id, CAST(customer_id AS VARCHAR) AS customer_label, monetary
+FROM metrics ORDER BY monetary DESC, customer_id LIMIT 5"""
+
+RFM_SCATTER_SQL = f"""WITH {_SCORES_CTE}
+SELECT customer_id, recency, frequency, monetary / 50.0 AS marker_size, "RFM_Score"
+FROM scored"""
+
+RFM_SEGMENT_COUNTS_SQL = f"""WITH {_SCORES_CTE}
+SELECT "RFM_Score", COUNT(*) AS customers,
+       CAST(SUM(CAST(monetary AS DECIMAL(38,2))) AS DOUBLE) AS monetary,
+       AVG(recency) AS avg_recency
+FROM scored GROUP BY "RFM_Score" ORDER BY 1 NULLS FIRST"""
+
+CUSTOMER_PROFILE_SQL = f"""WITH {_SCORES_CTE},
+tiers AS ({CUSTOMER_SPEND_TIERS_SQL})
+SELECT c.customer_id, c.customer_name, c.gender, c.age, c.region, c.segment,
+       t.segment AS tier, s.recency, s.frequency, s.monetary, s."RFM_Score"
+FROM customers c
+LEFT JOIN tiers t ON t.customer_id = c.customer_id
+LEFT JOIN scored s ON s.customer_id = c.customer_id"""
