@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans import cleaning, forecasting, reports, rfm
+from tillbook.plans import checks, cleaning, forecasting, reports, rfm
 from tillbook.tables import Tables
 
 # ---------------------------------------------------------------- reports
@@ -210,3 +210,41 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     tiers = reports.customer_spend_tiers(t.txns, t.customers)
     scores = rfm.rfm_scores(_metrics(spark, data_dir))
     return rfm.customer_profile(t.customers, tiers, scores)
+
+
+# ------------------------------------------------------------ load checks
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary-key values repeated in the sales and inventory facts."""
+    return checks.duplicate_keys(Tables(spark, data_dir))
+
+
+def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the declared NOT NULL columns."""
+    return checks.null_violations(Tables(spark, data_dir))
+
+
+def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose foreign key matches no dimension row."""
+    return checks.orphan_keys(Tables(spark, data_dir))
+
+
+def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored dimension text longer than its column width."""
+    return checks.length_violations(Tables(spark, data_dir))
+
+
+def type_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw feed fields that do not convert to their warehouse type."""
+    return checks.type_rejects(Tables(spark, data_dir))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary of all load checks."""
+    return checks.data_quality_report(Tables(spark, data_dir))
+
+
+def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview of merging the customer feed: insert, update or unchanged per key."""
+    return checks.upsert_changes(Tables(spark, data_dir))
