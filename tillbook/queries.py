@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans import checks, cleaning, forecasting, reports, rfm
-from tillbook.tables import Tables
+from tillbook.plans import checks, cleaning, forecasting, jobs, reports, rfm
+from tillbook.session import scratch_dir
+from tillbook.sources.files import stage
+from tillbook.tables import CUSTOMERS, Tables
 
 # ---------------------------------------------------------------- reports
 
@@ -248,3 +250,45 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview of merging the customer feed: insert, update or unchanged per key."""
     return checks.upsert_changes(Tables(spark, data_dir))
+
+
+# ------------------------------------------------------- staging and files
+
+
+def stage_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer feed converted to warehouse types; fails on too many rejects."""
+    accepted, _ = stage(Tables(spark, data_dir).customer_feed, CUSTOMERS)
+    return accepted
+
+
+def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned fact written as Parquet and read back."""
+    t = Tables(spark, data_dir)
+    path = scratch_dir(spark, "clean_transactions")
+    return jobs.parquet_roundtrip(t.txns, t.products, path)
+
+
+def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs, forecast and RFM scores written as CSV; the scores read back."""
+    t = Tables(spark, data_dir)
+    return jobs.csv_roundtrip(t.txns, t.products, scratch_dir(spark, "csv_outputs"))
+
+
+def etl_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch job: clean fact, KPIs, forecast and RFM scores written out."""
+    t = Tables(spark, data_dir)
+    return jobs.etl_forecast_job(t.txns, t.products, scratch_dir(spark, "etl_forecast"))
+
+
+def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four batch results exported as one bundle of datasets."""
+    t = Tables(spark, data_dir)
+    return jobs.report_bundle(t.txns, t.products, scratch_dir(spark, "report_bundle"))
+
+
+def sales_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five warehouse reports written as datasets."""
+    t = Tables(spark, data_dir)
+    return jobs.sales_reports_job(
+        t.txns, t.products, t.customers, t.stores, t.inventory, scratch_dir(spark, "reports")
+    )
