@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
+from tillbook.functions.money import cents, cents_to_double, sum_cents
 from tillbook.functions.rounding import cents_half_away, cents_half_even
 
 CLEAN_COLUMNS = [
@@ -32,9 +33,6 @@ CLEAN_COLUMNS = [
 # Upper bound of a valid discount fraction (both ends kept).
 MAX_DISCOUNT = 0.9
 
-# Money sums are exact decimals, so a total does not depend on partitioning.
-MONEY_SUM_TYPE = "decimal(38,2)"
-
 
 def price_list(products: DataFrame) -> DataFrame:
     """``product_id -> unit_price`` (double); fails the query on a repeated id."""
@@ -115,13 +113,13 @@ def amount_rounding(txns: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def money_sum(col: str) -> F.Column:
-    """Exact sum of a cents-valued double column, returned as double."""
-    return F.sum(F.col(col).cast(MONEY_SUM_TYPE)).cast("double")
+    """Exact sum of a cents-valued column, returned as double."""
+    return cents_to_double(sum_cents(col))
 
 
 def exact_mean(col: str) -> F.Column:
-    """Mean of a two-decimal double column from its exact decimal sum."""
-    return F.sum(F.col(col).cast(MONEY_SUM_TYPE)).cast("double") / F.count(col).cast("double")
+    """Mean of a two-decimal column from its exact sum in cents."""
+    return cents_to_double(sum_cents(col)) / F.count(col).cast("double")
 
 
 def monthly_kpis(clean: DataFrame) -> DataFrame:
@@ -166,20 +164,20 @@ def revenue_reconciliation(txns: DataFrame, products: DataFrame) -> DataFrame:
     )
     priced = feed.join(price_list(products), "product_id", "left").withColumn(
         "_amount",
-        F.when(F.col("_ok"), cents_half_even(repriced_amount())).cast(MONEY_SUM_TYPE),
+        cents(F.when(F.col("_ok"), cents_half_even(repriced_amount()))),
     )
     g = (
         priced.filter(F.col("transaction_date").isNotNull())
         .groupBy(month_start("transaction_date").alias("month"))
         .agg(
-            F.sum("_gross").alias("_gross"),
+            sum_cents("_gross").alias("_gross"),
             F.count(F.lit(1)).alias("gross_rows"),
             F.sum("_amount").alias("_clean"),
             F.count_if(F.col("_ok")).alias("clean_rows"),
         )
     )
-    gross = F.col("_gross").cast("double")
-    clean = F.when(F.col("clean_rows") > 0, F.coalesce(F.col("_clean").cast("double"), F.lit(0.0)))
+    gross = cents_to_double("_gross")
+    clean = F.when(F.col("clean_rows") > 0, F.coalesce(cents_to_double("_clean"), F.lit(0.0)))
     return g.select(
         "month",
         gross.alias("gross_revenue"),
