@@ -33,15 +33,15 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 def rank_within(
     df: DataFrame,
-    order_cols: Sequence[str],
+    order_cols: Sequence[str | Column],
     group_col: str | None = None,
     rank_col: str = "rank",
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Number rows 1..n within each group, ascending by ``order_cols``.
 
-    ``order_cols`` should be unique within a group (end with an id) so that
-    the ranks are deterministic. ``group_col`` holds few distinct values, such
+    ``order_cols`` (names or sort expressions) should be unique within a
+    group (end with an id) so that the ranks are deterministic. ``group_col`` holds few distinct values, such
     as a metric name. The sorted, numbered rows are checkpointed to the shared
     checkpoint folder, which fixes the partition numbering for both uses of it
     and cuts the lineage.
@@ -90,12 +90,13 @@ def percentiles_from_ranked(
     """Interpolated percentiles from rows already ranked 1..n (per group).
 
     For each ``p``: ``h = p * (n - 1)``, ``value = v[floor h] + (h - floor h) *
-    (v[floor h + 1] - v[floor h])``. Only the ranks around each position are
-    fetched, through a broadcast semi-join on a table of at most
+    (v[floor h + 1] - v[floor h])`` over the ``n`` non-NULL values, which
+    must hold ranks ``1..n`` (sort NULLs last). Only the ranks around each
+    position are fetched, through a broadcast semi-join on a table of at most
     ``2 * len(ps)`` ranks per group. Returns ``(group_col?, p, value, n)``.
     """
     gkey = [group_col] if group_col else []
-    counts = ranked.groupBy(*gkey).agg(F.max(rank_col).alias("n"))
+    counts = ranked.groupBy(*gkey).agg(F.count(value_col).alias("n")).filter(F.col("n") > 0)
     pts = ranked.sparkSession.createDataFrame([(float(p),) for p in ps], "p double")
     targets = (
         counts.crossJoin(F.broadcast(pts))

@@ -37,19 +37,18 @@ def rfm_metrics(clean: DataFrame) -> DataFrame:
     """Per customer: days since last purchase, distinct transactions, cleaned spend.
 
     The recency anchor is the latest date over all cleaned rows, including
-    rows without a customer; it is a one-row aggregate attached by broadcast.
+    rows without a customer: the maximum of the per-customer latest dates with
+    the NULL customer kept as a group. Both uses share one aggregation; the
+    anchor is a one-row table attached by broadcast.
     """
-    anchor = clean.agg(F.max("transaction_date").alias("_anchor"))
-    per = (
-        clean.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.max("transaction_date").alias("_last"),
-            F.count_distinct("transaction_id").alias("frequency"),
-            F.coalesce(money_sum("amount"), F.lit(0.0)).alias("monetary"),
-        )
+    per = clean.groupBy("customer_id").agg(
+        F.max("transaction_date").alias("_last"),
+        F.count_distinct("transaction_id").alias("frequency"),
+        F.coalesce(money_sum("amount"), F.lit(0.0)).alias("monetary"),
     )
-    return per.crossJoin(F.broadcast(anchor)).select(
+    anchor = per.agg(F.max("_last").alias("_anchor"))
+    known = per.filter(F.col("customer_id").isNotNull())
+    return known.crossJoin(F.broadcast(anchor)).select(
         "customer_id",
         F.datediff("_anchor", "_last").cast("int").alias("recency"),
         "frequency",
@@ -58,19 +57,29 @@ def rfm_metrics(clean: DataFrame) -> DataFrame:
 
 
 def _stacked(metrics: DataFrame) -> DataFrame:
-    """The three ranked metrics of every customer as ``(metric, v, customer_id)``."""
-    cols = ["customer_id"]
+    """The three ranked metrics of every customer as ``(metric, v, customer_id)``.
+
+    The frequency rows also carry the customer's metrics, so the scores can
+    be assembled from the ranked rows alone.
+    """
+    carry = ["recency", "frequency", "monetary"]
+
+    def part(metric: str, value: str, with_metrics: bool) -> DataFrame:
+        extra = [F.col(c) for c in carry] if with_metrics else [
+            F.lit(None).cast(t).alias(c) for c, t in zip(carry, ("int", "bigint", "double"))
+        ]
+        return metrics.select(
+            F.lit(metric).alias("metric"),
+            F.col(value).cast("double").alias("v"),
+            "customer_id",
+            *extra,
+        )
+
     return (
-        metrics.select(F.lit("recency").alias("metric"), F.col("recency").cast("double").alias("v"), *cols)
+        part("recency", "recency", False)
         .filter(F.col("v").isNotNull())
-        .unionByName(
-            metrics.select(F.lit("monetary").alias("metric"), F.col("monetary").alias("v"), *cols)
-        )
-        .unionByName(
-            metrics.select(
-                F.lit("frequency").alias("metric"), F.col("frequency").cast("double").alias("v"), *cols
-            )
-        )
+        .unionByName(part("monetary", "monetary", False))
+        .unionByName(part("frequency", "frequency", True))
     )
 
 
@@ -108,7 +117,9 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
             ).otherwise(F.lit(True))
         ).alias("_ok"),
     )
-    freq_rank = ranked.filter(F.col("metric") == "frequency").select("customer_id", "k")
+    freq_rank = ranked.filter(F.col("metric") == "frequency").select(
+        "customer_id", "recency", "frequency", "monetary", "k"
+    )
     n = F.col("_n")
     f_score = F.greatest(
         F.lit(1),
@@ -117,8 +128,7 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
     r_score = (F.lit(6) - bin_by_edges(F.col("recency").cast("double"), r_edges[1:5])).cast("int")
     m_score = bin_by_edges(F.col("monetary"), m_edges[1:5])
     scored = (
-        metrics.join(freq_rank, "customer_id", "inner")
-        .crossJoin(F.broadcast(edges))
+        freq_rank.crossJoin(F.broadcast(edges))
         .select(
             "customer_id",
             "recency",
@@ -142,11 +152,15 @@ def global_rank(metrics: DataFrame) -> DataFrame:
 
 
 def quantile_bins(metrics: DataFrame, value_col: str = "monetary") -> DataFrame:
-    """Right-closed quintile bin (1-5) of each customer's ``value_col``."""
-    vals = metrics.select("customer_id", F.col(value_col).cast("double").alias("v")).filter(
-        F.col("v").isNotNull()
+    """Right-closed quintile bin (1-5) of each customer's ``value_col``.
+
+    Bins are assigned on the ranked rows themselves (NULLs ranked last, with
+    a NULL bin), so the metrics are computed once.
+    """
+    vals = metrics.select(
+        "customer_id", value_col, F.col(value_col).cast("double").alias("v")
     )
-    ranked = rank_within(vals, ["v", "customer_id"], rank_col="k")
+    ranked = rank_within(vals, [F.col("v").asc_nulls_last(), F.col("customer_id")], rank_col="k")
     pct = percentiles_from_ranked(ranked, "v", "k", QUINTILE_POINTS)
     edges = pct.agg(
         *[
@@ -156,10 +170,10 @@ def quantile_bins(metrics: DataFrame, value_col: str = "monetary") -> DataFrame:
     )
     e = [F.col(f"e{i}") for i in range(6)]
     edges = edges.select("*", edges_distinct_check(e, value_col).alias("_ok"))
-    return metrics.crossJoin(F.broadcast(edges)).select(
+    return ranked.crossJoin(F.broadcast(edges)).select(
         "customer_id",
-        F.col(value_col).alias(value_col),
-        F.when(F.col("_ok"), bin_by_edges(F.col(value_col).cast("double"), e[1:5])).alias("bin"),
+        value_col,
+        F.when(F.col("_ok"), bin_by_edges(F.col("v"), e[1:5])).alias("bin"),
     )
 
 

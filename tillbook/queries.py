@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans import checks, cleaning, forecasting, jobs, reports, rfm
+from tillbook.plans import approx, checks, cleaning, forecasting, jobs, reports, rfm
 from tillbook.session import scratch_dir
 from tillbook.sources.files import stage
 from tillbook.tables import CUSTOMERS, Tables
@@ -292,3 +292,34 @@ def sales_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.sales_reports_job(
         t.txns, t.products, t.customers, t.stores, t.inventory, scratch_dir(spark, "reports")
     )
+
+
+# ------------------------------------------------------------ approximate
+
+
+def approx_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers and orders per month of cleaned sales."""
+    return approx.approx_customers_by_month(_clean(spark, data_dir))
+
+
+def approx_store_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per store."""
+    t = Tables(spark, data_dir)
+    return approx.approx_store_customers(t.txns, t.stores)
+
+
+def approx_spend_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate spend-tier cuts."""
+    t = Tables(spark, data_dir)
+    return approx.approx_spend_cuts(reports.customer_spend(t.txns, t.customers))
+
+
+def approx_rfm_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quintile edges of recency and monetary value."""
+    return approx.approx_rfm_edges(_metrics(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-selling products by recorded revenue, in one pass."""
+    t = Tables(spark, data_dir)
+    return approx.approx_top_products(t.txns, t.products)
