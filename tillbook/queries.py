@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans import approx, checks, cleaning, forecasting, jobs, reports, rfm
 from tillbook.session import scratch_dir
+from tillbook.streaming import sales as streaming
 from tillbook.sources.files import stage
 from tillbook.tables import CUSTOMERS, Tables
 
@@ -323,3 +324,112 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products by recorded revenue, in one pass."""
     t = Tables(spark, data_dir)
     return approx.approx_top_products(t.txns, t.products)
+
+
+# -------------------------------------------------------------- streaming
+
+
+def _stream_dir(spark: SparkSession, name: str) -> str:
+    return scratch_dir(spark, f"stream-{name}")
+
+
+def txns_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales ingested as a stream: one row per id, required columns present."""
+    out = _stream_dir(spark, "ingest")
+    for query in streaming.start_ingest(streaming.txns_arrivals(spark, data_dir, "txns.parquet"), out):
+        streaming.run_to_end(query)
+    return spark.read.parquet(f"{out}/fact")
+
+
+def clean_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales cleaned and repriced as they arrive."""
+    out = _stream_dir(spark, "clean")
+    t = Tables(spark, data_dir)
+    streaming.run_to_end(
+        streaming.start_clean(streaming.txns_arrivals(spark, data_dir, "txns.parquet"), t.products, out)
+    )
+    return spark.read.parquet(f"{out}/clean")
+
+
+def revenue_by_month_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded revenue per month kept current as sales arrive."""
+    out = _stream_dir(spark, "revenue")
+    streaming.run_to_end(
+        streaming.start_revenue_by_month(streaming.txns_arrivals(spark, data_dir, "txns.parquet"), out)
+    )
+    return streaming.revenue_by_month_result(spark, out)
+
+
+def monthly_kpis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly KPIs of cleaned sales kept current as sales arrive."""
+    out = _stream_dir(spark, "kpis")
+    t = Tables(spark, data_dir)
+    streaming.run_to_end(
+        streaming.start_monthly_kpis(
+            streaming.txns_arrivals(spark, data_dir, "txns.parquet"), t.products, out
+        )
+    )
+    return streaming.monthly_kpis_result(spark, out)
+
+
+def store_performance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store performance kept current as sales arrive."""
+    out = _stream_dir(spark, "stores")
+    t = Tables(spark, data_dir)
+    streaming.run_to_end(
+        streaming.start_store_performance(streaming.txns_arrivals(spark, data_dir, "txns.parquet"), out)
+    )
+    return streaming.store_performance_result(spark, out, t.stores)
+
+
+def rfm_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer recency, frequency and spend kept current as sales arrive."""
+    out = _stream_dir(spark, "rfm")
+    t = Tables(spark, data_dir)
+    streaming.run_to_end(
+        streaming.start_rfm_metrics(
+            streaming.txns_arrivals(spark, data_dir, "txns.parquet"), t.products, out
+        )
+    )
+    return streaming.rfm_metrics_result(spark, out)
+
+
+def rfm_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete RFM rescoring published after every arriving batch."""
+    from tillbook.sources.versions import VersionedDataset
+
+    out = _stream_dir(spark, "rfm-scores")
+    t = Tables(spark, data_dir)
+    scores = VersionedDataset(spark, f"{out}/scores")
+    streaming.run_to_end(
+        streaming.start_rfm_scores(
+            streaming.txns_arrivals(spark, data_dir, "txns.parquet"), t.products, out, scores.publish
+        )
+    )
+    latest = scores.read()
+    if latest is None:
+        return spark.createDataFrame(
+            [], "customer_id long, recency int, frequency long, monetary double, R int, F int, M int, RFM_Score int"
+        )
+    return latest
+
+
+def low_stock_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert per arriving inventory snapshot with closing stock below ten."""
+    out = _stream_dir(spark, "alerts")
+    t = Tables(spark, data_dir)
+    streaming.run_to_end(
+        streaming.start_low_stock_alerts(
+            streaming.inventory_arrivals(spark, data_dir, "inventory.parquet"), t.products, out
+        )
+    )
+    return spark.read.parquet(f"{out}/alerts")
+
+
+def daily_revenue_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily recorded revenue, each day final after a three-day lateness allowance."""
+    out = _stream_dir(spark, "daily")
+    streaming.run_to_end(
+        streaming.start_daily_revenue(streaming.txns_arrivals(spark, data_dir, "txns.parquet"), out)
+    )
+    return spark.read.parquet(f"{out}/daily").orderBy("day")
