@@ -10,11 +10,13 @@ per partition, so broadcasting it has a fixed bound.
 
 Exact percentiles are order statistics: rank the values once, then fetch the
 (at most two) rows around each position ``p * (n - 1)`` and interpolate.
-Nothing is approximated.
+Nothing is approximated. Only bounded summaries reach the driver: one row per
+partition for the offsets, and two values per percentile.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,12 +43,17 @@ def rank_within(
     """Number rows 1..n within each group, ascending by ``order_cols``.
 
     ``order_cols`` (names or sort expressions) should be unique within a
-    group (end with an id) so that the ranks are deterministic. ``group_col`` holds few distinct values, such
-    as a metric name. The sorted, numbered rows are checkpointed to the shared
-    checkpoint folder, which fixes the partition numbering for both uses of it
-    and cuts the lineage.
+    group (end with an id) so that the ranks are deterministic. ``group_col``
+    holds few distinct values, such as a metric name.
+
+    Like ``RDD.zipWithIndex``: the rows are range-partitioned and sorted,
+    numbered inside each partition, and checkpointed to the shared folder
+    (which fixes the numbering and cuts the lineage); then one job counts the
+    rows of each partition and group, and the running offsets, a table with
+    at most ``partitions x groups`` rows, are joined back by broadcast.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_root(spark)
     keys = ([group_col] if group_col else []) + list(order_cols)
     n = _partitions(df, num_partitions)
     pid = F.spark_partition_id()
@@ -60,63 +67,79 @@ def rank_within(
         .checkpoint(eager=True)
     )
     gkey = [group_col] if group_col else []
-    stats = numbered.groupBy("_pid", *gkey).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")
+    stats = (
+        numbered.groupBy("_pid", *gkey)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
+        .collect()
     )
-    before = Window.partitionBy(*gkey).orderBy("_pid") if gkey else Window.orderBy("_pid")
-    stats = stats.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum("_n").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).drop("_n")
-    cond = numbered["_pid"] == stats["_pid"]
+    running: dict = {}
+    offsets = []
+    for row in sorted(stats, key=lambda r: r["_pid"]):
+        g = row[group_col] if group_col else None
+        before = running.get(g, 0)
+        offsets.append((row["_pid"], g, before - row["_first"] + 1))
+        running[g] = before + row["_n"]
+    gtype = df.schema[group_col].dataType.simpleString() if group_col else "string"
+    table = spark.createDataFrame(offsets, f"_pid int, _g {gtype}, _offset long")
+    cond = numbered["_pid"] == table["_pid"]
     if group_col:
-        cond = cond & numbered[group_col].eqNullSafe(stats[group_col])
-    ranked = numbered.join(F.broadcast(stats), cond, "inner").select(
-        numbered["*"],
-        (stats["_before"] + numbered["_idx"] - stats["_first"] + F.lit(1)).alias(rank_col),
+        cond = cond & numbered[group_col].eqNullSafe(table["_g"])
+    ranked = numbered.join(F.broadcast(table), cond, "inner").select(
+        numbered["*"], (table["_offset"] + numbered["_idx"]).alias(rank_col)
     )
     return ranked.drop("_pid", "_idx")
 
 
-def percentiles_from_ranked(
+def percentile_values(
     ranked: DataFrame,
     value_col: str,
     rank_col: str,
     ps: Sequence[float],
     group_col: str | None = None,
-) -> DataFrame:
+) -> dict:
     """Interpolated percentiles from rows already ranked 1..n (per group).
 
     For each ``p``: ``h = p * (n - 1)``, ``value = v[floor h] + (h - floor h) *
     (v[floor h + 1] - v[floor h])`` over the ``n`` non-NULL values, which
-    must hold ranks ``1..n`` (sort NULLs last). Only the ranks around each
-    position are fetched, through a broadcast semi-join on a table of at most
-    ``2 * len(ps)`` ranks per group. Returns ``(group_col?, p, value, n)``.
+    must hold ranks ``1..n`` (sort NULLs last). Two small jobs: the count per
+    group, then the at most ``2 * len(ps)`` rows per group around the
+    positions. Returns ``{(group, p): (value, n)}`` (group ``None`` when
+    ungrouped); a group without values has no entries.
     """
     gkey = [group_col] if group_col else []
-    counts = ranked.groupBy(*gkey).agg(F.count(value_col).alias("n")).filter(F.col("n") > 0)
-    pts = ranked.sparkSession.createDataFrame([(float(p),) for p in ps], "p double")
-    targets = (
-        counts.crossJoin(F.broadcast(pts))
-        .withColumn("_h", F.col("p") * (F.col("n") - F.lit(1)).cast("double"))
-        .withColumn("_lo", (F.floor("_h") + F.lit(1)).cast("long"))
-        .withColumn("_hi", F.least(F.col("_lo") + F.lit(1), F.col("n")).cast("long"))
-    )
-    wanted = targets.select(*gkey, F.explode(F.array("_lo", "_hi")).alias("_k")).distinct()
-    cond = ranked[rank_col] == wanted["_k"]
-    if group_col:
-        cond = cond & ranked[group_col].eqNullSafe(wanted[group_col])
-    picked = ranked.join(F.broadcast(wanted), cond, "left_semi").select(
-        *gkey, F.col(rank_col).alias("_k"), F.col(value_col).cast("double").alias("_v")
-    )
-    lo = picked.select(*gkey, F.col("_k").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(*gkey, F.col("_k").alias("_hi"), F.col("_v").alias("_vhi"))
-    out = targets.join(lo, [*gkey, "_lo"]).join(hi, [*gkey, "_hi"])
-    frac = F.col("_h") - F.floor("_h")
-    value = F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))
-    return out.select(*gkey, "p", value.alias("value"), "n")
+    counts = {
+        (r[group_col] if group_col else None): r["n"]
+        for r in ranked.groupBy(*gkey).agg(F.count(value_col).alias("n")).collect()
+        if r["n"] > 0
+    }
+    wanted: dict = {}
+    for g, n in counts.items():
+        for p in ps:
+            h = float(p) * float(n - 1)
+            lo = math.floor(h) + 1
+            wanted.setdefault(g, set()).update({lo, min(lo + 1, n)})
+    if not wanted:
+        return {}
+    cond = None
+    for g, ks in wanted.items():
+        c = F.col(rank_col).isin(sorted(ks))
+        if group_col:
+            c = c & F.col(group_col).eqNullSafe(F.lit(g))
+        cond = c if cond is None else cond | c
+    picked = {
+        ((r[group_col] if group_col else None), r[rank_col]): r["_v"]
+        for r in ranked.filter(cond)
+        .select(*gkey, rank_col, F.col(value_col).cast("double").alias("_v"))
+        .collect()
+    }
+    out = {}
+    for g, n in counts.items():
+        for p in ps:
+            h = float(p) * float(n - 1)
+            lo = math.floor(h) + 1
+            vlo, vhi = picked[(g, lo)], picked[(g, min(lo + 1, n))]
+            out[(g, float(p))] = (vlo + (h - math.floor(h)) * (vhi - vlo), n)
+    return out
 
 
 def exact_percentiles(
@@ -137,25 +160,28 @@ def exact_percentiles(
         F.col("_v").isNotNull()
     )
     ranked = rank_within(vals, ["_v", *tiebreak_cols], group_col=group_col, rank_col="_k")
-    return percentiles_from_ranked(ranked, "_v", "_k", ps, group_col)
+    values = percentile_values(ranked, "_v", "_k", ps, group_col)
+    spark = df.sparkSession
+    if group_col:
+        gtype = df.schema[group_col].dataType.simpleString()
+        rows = [(g, p, v, n) for (g, p), (v, n) in sorted(values.items(), key=lambda kv: (str(kv[0][0]), kv[0][1]))]
+        return spark.createDataFrame(rows, f"{group_col} {gtype}, p double, value double, n long")
+    rows = [(p, v, n) for (_, p), (v, n) in sorted(values.items(), key=lambda kv: kv[0][1])]
+    return spark.createDataFrame(rows, "p double, value double, n long")
 
 
-def edges_distinct_check(edges: Sequence[Column], label: str) -> Column:
-    """A column that fails the query if any two of ``edges`` coincide."""
-    pairs = [a == b for i, a in enumerate(edges) for b in edges[i + 1 :]]
-    clash = pairs[0]
-    for c in pairs[1:]:
-        clash = clash | c
-    return F.when(clash, F.raise_error(F.lit(f"{label}: quantile bin edges coincide"))).otherwise(
-        F.lit(True)
-    )
+def check_distinct_edges(edges: Sequence[float], label: str) -> None:
+    """Fail when any two quantile edges coincide (bins would be ambiguous)."""
+    if len(set(edges)) < len(edges):
+        raise ValueError(f"{label}: quantile bin edges coincide: {list(edges)}")
 
 
-def bin_by_edges(value: Column, inner_edges: Sequence[Column]) -> Column:
+def bin_by_edges(value: Column, inner_edges: Sequence[Column | float]) -> Column:
     """``1 + the number of inner edges strictly below value``: right-closed bins."""
     total = F.lit(1)
     for e in inner_edges:
-        total = total + F.when(e < value, F.lit(1)).otherwise(F.lit(0))
+        edge = e if isinstance(e, Column) else F.lit(float(e))
+        total = total + F.when(edge < value, F.lit(1)).otherwise(F.lit(0))
     return F.when(value.isNull(), F.lit(None).cast("int")).otherwise(total.cast("int"))
 
 

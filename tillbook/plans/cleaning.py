@@ -8,8 +8,11 @@ deduplicates nor imputes: an unknown product keeps its row with a NULL price.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillbook.functions.dates import month_start
 from tillbook.functions.money import cents, cents_to_double, sum_cents
@@ -67,13 +70,25 @@ def sales_feed(txns: DataFrame) -> DataFrame:
     )
 
 
-def valid_sale(quantity: str = "quantity", discount: str = "discount_pct"):
-    """Row validity: ``quantity > 0`` and ``0 <= discount <= 0.9``; NULL fails."""
-    return (
-        (F.col(quantity) > 0)
-        & (F.col(discount) >= F.lit(0.0))
-        & (F.col(discount) <= F.lit(MAX_DISCOUNT))
+def valid_sale(quantity: str = "quantity", discount: str = "discount_pct", decimal: bool = False):
+    """Row validity: ``quantity > 0`` and ``0 <= discount <= 0.9``; NULL fails.
+
+    With ``decimal=True`` the bounds are decimal literals, so the test on a
+    stored ``DECIMAL`` discount is pushed down to the Parquet scan; a
+    two-decimal value lies in the range exactly when its double does.
+    """
+    low, high = (
+        (F.lit(Decimal("0.00")), F.lit(Decimal(str(MAX_DISCOUNT))))
+        if decimal
+        else (F.lit(0.0), F.lit(MAX_DISCOUNT))
     )
+    return (F.col(quantity) > 0) & (F.col(discount) >= low) & (F.col(discount) <= high)
+
+
+def valid_sales(txns: DataFrame) -> DataFrame:
+    """The rows of ``txns`` that pass :func:`valid_sale`, filtered on the stored types."""
+    is_decimal = isinstance(txns.schema["discount_pct"].dataType, T.DecimalType)
+    return txns.filter(valid_sale(decimal=is_decimal))
 
 
 def repriced_amount(unit_price: str = "unit_price") -> F.Column:
@@ -85,7 +100,7 @@ def repriced_amount(unit_price: str = "unit_price") -> F.Column:
 
 def clean_transactions(txns: DataFrame, products: DataFrame) -> DataFrame:
     """Drop invalid sales and reprice the rest at the current list price."""
-    feed = sales_feed(txns).filter(valid_sale())
+    feed = sales_feed(valid_sales(txns))
     joined = feed.join(price_list(products), "product_id", "left")
     amount = cents_half_even(repriced_amount())
     return joined.select(
@@ -99,7 +114,7 @@ def clean_transactions(txns: DataFrame, products: DataFrame) -> DataFrame:
 def amount_rounding(txns: DataFrame, products: DataFrame) -> DataFrame:
     """The repricing rule on its own: the raw product, the rounded amount and
     whether rounding ties away from zero would have given another amount."""
-    feed = sales_feed(txns).filter(valid_sale())
+    feed = sales_feed(valid_sales(txns))
     joined = feed.join(price_list(products), "product_id", "inner").filter(
         F.col("unit_price").isNotNull()
     )

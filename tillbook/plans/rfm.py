@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from tillbook.operators.ranking import (
     QUINTILE_POINTS,
     bin_by_edges,
-    edges_distinct_check,
-    percentiles_from_ranked,
+    check_distinct_edges,
+    percentile_values,
     rank_within,
 )
 from tillbook.plans.cleaning import CLEAN_TRANSACTIONS_SQL, money_sum
@@ -83,61 +83,50 @@ def _stacked(metrics: DataFrame) -> DataFrame:
     )
 
 
-def _edge_row(pct: DataFrame, metric: str, prefix: str) -> list:
-    return [
-        F.max(
-            F.when((F.col("metric") == metric) & (F.col("p") == F.lit(float(p))), F.col("value"))
-        ).alias(f"{prefix}{i}")
-        for i, p in enumerate(QUINTILE_POINTS)
-    ]
+def _edges(values: dict, metric: str | None) -> list[float] | None:
+    if (metric, QUINTILE_POINTS[0]) not in values:
+        return None
+    return [values[(metric, p)][0] for p in QUINTILE_POINTS]
 
 
 def rfm_scores(metrics: DataFrame) -> DataFrame:
     """Quintile scores R, F, M (1 to 5) and ``RFM_Score = 100R + 10F + M``.
 
-    Fails if two of the six edges of recency, rank or monetary coincide (for
-    example with a single customer).
+    Raises ``ValueError`` if two of the six edges of recency, rank or
+    monetary coincide (for example with a single customer). Ranking runs
+    Spark jobs when called; the returned frame reads the ranked rows.
     """
     ranked = rank_within(_stacked(metrics), ["v", "customer_id"], group_col="metric", rank_col="k")
-    pct = percentiles_from_ranked(ranked, "v", "k", QUINTILE_POINTS, group_col="metric")
-    edges = pct.agg(
-        *_edge_row(pct, "recency", "r"),
-        *_edge_row(pct, "monetary", "m"),
-        F.max(F.when(F.col("metric") == "frequency", F.col("n"))).alias("_n"),
-    )
-    r_edges = [F.col(f"r{i}") for i in range(6)]
-    m_edges = [F.col(f"m{i}") for i in range(6)]
-    edges = edges.select(
-        "*",
-        (
-            edges_distinct_check(r_edges, "recency")
-            & edges_distinct_check(m_edges, "monetary")
-            & F.when(
-                F.col("_n") < 2, F.raise_error(F.lit("frequency rank: quantile bin edges coincide"))
-            ).otherwise(F.lit(True))
-        ).alias("_ok"),
-    )
-    freq_rank = ranked.filter(F.col("metric") == "frequency").select(
-        "customer_id", "recency", "frequency", "monetary", "k"
-    )
-    n = F.col("_n")
+    values = percentile_values(ranked, "v", "k", QUINTILE_POINTS, group_col="metric")
+    r_edges = _edges(values, "recency")
+    m_edges = _edges(values, "monetary")
+    n = values.get(("frequency", 0.0), (None, 0))[1]
+    if n == 0:
+        return ranked.filter(F.lit(False)).select(
+            "customer_id", "recency", "frequency", "monetary",
+            *[F.lit(None).cast("int").alias(c) for c in ("R", "F", "M", "RFM_Score")],
+        )
+    if n < 2:
+        raise ValueError("frequency rank: quantile bin edges coincide (fewer than two customers)")
+    if r_edges is not None:
+        check_distinct_edges(r_edges, "recency")
+    check_distinct_edges(m_edges, "monetary")
     f_score = F.greatest(
-        F.lit(1),
-        F.floor((F.lit(5) * (F.col("k") - 1) + n - 2) / (n - 1)).cast("int"),
+        F.lit(1), F.floor((F.lit(5) * (F.col("k") - 1) + F.lit(n - 2)) / F.lit(n - 1)).cast("int")
     ).cast("int")
-    r_score = (F.lit(6) - bin_by_edges(F.col("recency").cast("double"), r_edges[1:5])).cast("int")
+    if r_edges is None:
+        r_score = F.lit(None).cast("int")
+    else:
+        r_score = (F.lit(6) - bin_by_edges(F.col("recency").cast("double"), r_edges[1:5])).cast("int")
     m_score = bin_by_edges(F.col("monetary"), m_edges[1:5])
-    scored = (
-        freq_rank.crossJoin(F.broadcast(edges))
-        .select(
-            "customer_id",
-            "recency",
-            "frequency",
-            "monetary",
-            F.when(F.col("_ok"), r_score).alias("R"),
-            F.when(F.col("_ok"), f_score).alias("F"),
-            F.when(F.col("_ok"), m_score).alias("M"),
-        )
+    scored = ranked.filter(F.col("metric") == "frequency").select(
+        "customer_id",
+        "recency",
+        "frequency",
+        "monetary",
+        r_score.alias("R"),
+        f_score.alias("F"),
+        m_score.alias("M"),
     )
     return scored.withColumn(
         "RFM_Score", (F.col("R") * 100 + F.col("F") * 10 + F.col("M")).cast("int")
@@ -155,26 +144,16 @@ def quantile_bins(metrics: DataFrame, value_col: str = "monetary") -> DataFrame:
     """Right-closed quintile bin (1-5) of each customer's ``value_col``.
 
     Bins are assigned on the ranked rows themselves (NULLs ranked last, with
-    a NULL bin), so the metrics are computed once.
+    a NULL bin), so the metrics are computed once. Raises ``ValueError`` if
+    two edges coincide.
     """
-    vals = metrics.select(
-        "customer_id", value_col, F.col(value_col).cast("double").alias("v")
-    )
+    vals = metrics.select("customer_id", value_col, F.col(value_col).cast("double").alias("v"))
     ranked = rank_within(vals, [F.col("v").asc_nulls_last(), F.col("customer_id")], rank_col="k")
-    pct = percentiles_from_ranked(ranked, "v", "k", QUINTILE_POINTS)
-    edges = pct.agg(
-        *[
-            F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(f"e{i}")
-            for i, p in enumerate(QUINTILE_POINTS)
-        ]
-    )
-    e = [F.col(f"e{i}") for i in range(6)]
-    edges = edges.select("*", edges_distinct_check(e, value_col).alias("_ok"))
-    return ranked.crossJoin(F.broadcast(edges)).select(
-        "customer_id",
-        value_col,
-        F.when(F.col("_ok"), bin_by_edges(F.col("v"), e[1:5])).alias("bin"),
-    )
+    edges = _edges(percentile_values(ranked, "v", "k", QUINTILE_POINTS), None)
+    if edges is None:
+        return ranked.select("customer_id", value_col, F.lit(None).cast("int").alias("bin"))
+    check_distinct_edges(edges, value_col)
+    return ranked.select("customer_id", value_col, bin_by_edges(F.col("v"), edges[1:5]).alias("bin"))
 
 
 def top_customers(metrics: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:

@@ -140,19 +140,41 @@ SOURCE_NAMES: dict[str, str] = {
 }
 
 
+def _text_schema(spec: TableSpec) -> T.StructType:
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in spec.columns])
+
+
+# Declared schemas of the stored input tables: reading with them skips
+# inferring each file's schema on the driver.
+INPUT_SCHEMAS: dict[str, T.StructType] = {
+    "customers": CUSTOMERS.schema,
+    "products": PRODUCTS.schema,
+    "stores": STORES.schema,
+    "txns": TRANSACTIONS.schema,
+    "inventory": INVENTORY.schema,
+    **{feed: _text_schema(spec) for feed, spec in FEED_TARGETS.items()},
+}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    reader = spark.read
+    if name in INPUT_SCHEMAS:
+        reader = reader.schema(INPUT_SCHEMAS[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 class Tables:
-    """Lazy access to the input tables of one data folder."""
+    """Access to the input tables of one data folder; each is read once."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.data_dir, name)
+        return self._frames[name]
