@@ -27,12 +27,6 @@ from tillbook.session import checkpoint_root
 QUINTILE_POINTS = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def rank_within(
     df: DataFrame,
     order_cols: Sequence[str | Column],
@@ -55,10 +49,14 @@ def rank_within(
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = ([group_col] if group_col else []) + list(order_cols)
-    n = _partitions(df, num_partitions)
     pid = F.spark_partition_id()
+    # Without a fixed count, adaptive execution sizes the range partitions by
+    # data volume; the offsets below follow whatever partitions result.
+    ranged = (
+        df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    )
     numbered = (
-        df.repartitionByRange(n, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn("_pid", pid)
         .withColumn(

@@ -2,11 +2,13 @@
 
 Jobs that cut lineage or write outputs use the folder the cluster names in
 ``spark.checkpoint.dir``: a shared file system path every executor can reach.
-It is read from the session and never invented here.
+It is read from the session; only a local-mode session without one gets a
+temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,8 +49,9 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: local temporary folders are not
-    visible to other executors, so the library never falls back to one.
+    On a cluster, raises when the session names none: a machine-local folder
+    is not visible to other executors. Only a ``local[...]`` session, where
+    every task runs on one machine, gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
@@ -60,6 +63,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir
+    if sc.master.startswith("local"):
+        # A local-mode session runs on one machine, so its own temporary
+        # folder is visible to every task.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-checkpoints-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set: name a shared folder (HDFS, object store "
         "or a mount every executor sees) in the session configuration"
