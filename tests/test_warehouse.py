@@ -116,6 +116,13 @@ def test_load_is_repeatable_and_restartable(spark, scratch_dir):
     first = W.load_warehouse(one, feeds, txns, inv).counts
     again = W.load_warehouse(one, feeds, txns, inv).counts
     assert first == again
+    from tillbook.sources.versions import VersionedDataset
+
+    orphans = VersionedDataset(spark, f"{one.root}/_reports/orphan_keys").read()
+    assert orphans is not None and set(orphans.columns) == {"relationship", "key_value", "n"}
+    if orphans.count():
+        with pytest.raises(LoadError, match="orphan"):
+            W.load_warehouse(one, feeds, txns, inv, strict=True)
 
     two = W.Warehouse(spark, os.path.join(scratch_dir, "wh2"))
     W.seed_dimensions(two, t.customers, t.products, t.stores)
@@ -189,3 +196,22 @@ def test_csv_readers(spark, scratch_dir):
     )
     fed = sorted(tuple(r) for r in read_feed_csv(spark, path, schema).collect())
     assert fed == [("East", 2, "ST", "City"), ("Online", 1, None, None)]
+
+
+def test_batch_job_from_csv_matches_parquet(spark, scratch_dir):
+    from tillbook.plans import jobs
+
+    t = Tables(spark, data_dir("sf0.001"))
+    csv_dir = os.path.join(scratch_dir, "csv")
+    for name, df in (("transactions.csv", t.txns), ("products.csv", t.products)):
+        (
+            df.coalesce(1).write.option("header", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(os.path.join(csv_dir, name))
+        )
+    from_csv = jobs.etl_forecast_job_from_csv(spark, csv_dir, os.path.join(scratch_dir, "a"))
+    from_parquet = jobs.etl_forecast_job(t.txns, t.products, os.path.join(scratch_dir, "b"))
+    assert sorted(tuple(r) for r in from_csv.collect()) == sorted(tuple(r) for r in from_parquet.collect())
+    a = spark.read.csv(os.path.join(scratch_dir, "a", "rfm_scores"), header=True)
+    b = spark.read.csv(os.path.join(scratch_dir, "b", "rfm_scores"), header=True)
+    assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())

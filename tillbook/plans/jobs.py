@@ -65,6 +65,44 @@ def etl_forecast_job(txns: DataFrame, products: DataFrame, out_dir: str) -> Data
     return _counts(spark, counts, "dataset")
 
 
+SALES_FEED_SCHEMA = T.StructType(
+    [
+        T.StructField("transaction_id", T.LongType()),
+        T.StructField("transaction_date", T.DateType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("store_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("discount_pct", T.DoubleType()),
+        T.StructField("payment_method", T.StringType()),
+        T.StructField("gross_amount", T.DoubleType()),
+    ]
+)
+
+PRODUCT_FEED_SCHEMA = T.StructType(
+    [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("subcategory", T.StringType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("cost", T.DoubleType()),
+        T.StructField("price", T.DoubleType()),
+    ]
+)
+
+
+def etl_forecast_job_from_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """:func:`etl_forecast_job` over ``transactions.csv`` and ``products.csv``.
+
+    Both files are read by header name with missing-value tokens as NULL
+    (customers and stores are not needed by the job).
+    """
+    base = csv_dir.rstrip("/")
+    txns = read_csv_dataset(spark, f"{base}/transactions.csv", SALES_FEED_SCHEMA)
+    products = read_csv_dataset(spark, f"{base}/products.csv", PRODUCT_FEED_SCHEMA)
+    return etl_forecast_job(txns, products, out_dir)
+
+
 def report_bundle(txns: DataFrame, products: DataFrame, out_dir: str) -> DataFrame:
     """The four batch results as one named bundle of Parquet datasets."""
     spark = txns.sparkSession
@@ -131,6 +169,7 @@ def csv_roundtrip(txns: DataFrame, products: DataFrame, out_dir: str) -> DataFra
 __all__ = [
     "csv_roundtrip",
     "etl_forecast_job",
+    "etl_forecast_job_from_csv",
     "parquet_roundtrip",
     "report_bundle",
     "sales_reports_job",
