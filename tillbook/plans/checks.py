@@ -144,6 +144,39 @@ def data_quality_report(t: Tables) -> DataFrame:
     return out.orderBy("table_name", "check_name", "column_name")
 
 
+def inventory_balance(t: Tables) -> DataFrame:
+    """Snapshots whose closing stock is not opening + purchased - sold.
+
+    The fact stores closing stock as delivered, never derived; this check
+    lists the rows where the four measures disagree (rows with a NULL measure
+    cannot be checked and are left out), one output row per input row.
+    """
+    inv = t.inventory
+    expected = (
+        F.col("opening_stock").cast("long") + F.col("purchased").cast("long") - F.col("sold").cast("long")
+    )
+    return (
+        inv.filter(
+            F.col("opening_stock").isNotNull()
+            & F.col("purchased").isNotNull()
+            & F.col("sold").isNotNull()
+            & F.col("closing_stock").isNotNull()
+        )
+        .select(
+            "product_id",
+            "date",
+            "opening_stock",
+            "purchased",
+            "sold",
+            "closing_stock",
+            expected.alias("expected_closing"),
+            (F.col("closing_stock").cast("long") - expected).alias("difference"),
+        )
+        .filter(F.col("difference") != 0)
+        .orderBy("product_id", "date")
+    )
+
+
 def upsert_changes(t: Tables) -> DataFrame:
     conv = quality.convert_feed(t.customer_feed, CUSTOMERS)
     staged = conv.filter(quality.row_ok(CUSTOMERS)).select(*CUSTOMERS.columns)
@@ -295,3 +328,14 @@ SELECT table_name, 'type_reject', column_name, COUNT(*) FROM (
 ) GROUP BY table_name, column_name
 ORDER BY 1, 2, 3
 """
+
+INVENTORY_BALANCE_SQL = """
+SELECT product_id, date, opening_stock, purchased, sold, closing_stock,
+       CAST(opening_stock AS BIGINT) + purchased - sold AS expected_closing,
+       CAST(closing_stock AS BIGINT) - (CAST(opening_stock AS BIGINT) + purchased - sold) AS difference
+FROM inventory
+WHERE opening_stock IS NOT NULL AND purchased IS NOT NULL AND sold IS NOT NULL
+  AND closing_stock IS NOT NULL
+  AND closing_stock <> opening_stock + purchased - sold
+ORDER BY product_id, date
+"""

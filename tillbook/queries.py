@@ -433,3 +433,8 @@ def daily_revenue_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
         streaming.start_daily_revenue(streaming.txns_arrivals(spark, data_dir, "txns.parquet"), out)
     )
     return spark.read.parquet(f"{out}/daily").orderBy("day")
+
+
+def inventory_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory snapshots whose stock measures do not balance."""
+    return checks.inventory_balance(Tables(spark, data_dir))
