@@ -37,17 +37,19 @@ def rfm_metrics(clean: DataFrame) -> DataFrame:
     """Per customer: days since last purchase, distinct transactions, cleaned spend.
 
     The recency anchor is the latest date over all cleaned rows, including
-    rows without a customer: the maximum of the per-customer latest dates with
-    the NULL customer kept as a group. Both uses share one aggregation; the
-    anchor is a one-row table attached by broadcast.
+    rows without a customer: a one-row aggregate (partial maxima, no shuffle
+    by key) attached by broadcast.
     """
-    per = clean.groupBy("customer_id").agg(
-        F.max("transaction_date").alias("_last"),
-        F.count_distinct("transaction_id").alias("frequency"),
-        F.coalesce(money_sum("amount"), F.lit(0.0)).alias("monetary"),
+    anchor = clean.agg(F.max("transaction_date").alias("_anchor"))
+    known = (
+        clean.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.max("transaction_date").alias("_last"),
+            F.count_distinct("transaction_id").alias("frequency"),
+            F.coalesce(money_sum("amount"), F.lit(0.0)).alias("monetary"),
+        )
     )
-    anchor = per.agg(F.max("_last").alias("_anchor"))
-    known = per.filter(F.col("customer_id").isNotNull())
     return known.crossJoin(F.broadcast(anchor)).select(
         "customer_id",
         F.datediff("_anchor", "_last").cast("int").alias("recency"),
@@ -59,28 +61,34 @@ def rfm_metrics(clean: DataFrame) -> DataFrame:
 def _stacked(metrics: DataFrame) -> DataFrame:
     """The three ranked metrics of every customer as ``(metric, v, customer_id)``.
 
-    The frequency rows also carry the customer's metrics, so the scores can
-    be assembled from the ranked rows alone.
+    One projection emits the three rows of each customer (``inline`` over an
+    array), so the metrics are computed once; a ``union`` of three
+    selections would be planned as three separately pruned copies. The
+    frequency rows also carry the customer's metrics, so the scores can be
+    assembled from the ranked rows alone.
     """
-    carry = ["recency", "frequency", "monetary"]
 
-    def part(metric: str, value: str, with_metrics: bool) -> DataFrame:
-        extra = [F.col(c) for c in carry] if with_metrics else [
-            F.lit(None).cast(t).alias(c) for c, t in zip(carry, ("int", "bigint", "double"))
+    def row(metric: str, value: str, with_metrics: bool) -> F.Column:
+        carried = [
+            (F.col(c) if with_metrics else F.lit(None).cast(t)).alias(c)
+            for c, t in (("recency", "int"), ("frequency", "bigint"), ("monetary", "double"))
         ]
-        return metrics.select(
+        return F.struct(
             F.lit(metric).alias("metric"),
             F.col(value).cast("double").alias("v"),
-            "customer_id",
-            *extra,
+            F.col("customer_id").alias("customer_id"),
+            *carried,
         )
 
-    return (
-        part("recency", "recency", False)
-        .filter(F.col("v").isNotNull())
-        .unionByName(part("monetary", "monetary", False))
-        .unionByName(part("frequency", "frequency", True))
-    )
+    return metrics.select(
+        F.inline(
+            F.array(
+                row("recency", "recency", False),
+                row("monetary", "monetary", False),
+                row("frequency", "frequency", True),
+            )
+        )
+    ).filter((F.col("metric") != "recency") | F.col("v").isNotNull())
 
 
 def _edges(values: dict, metric: str | None) -> list[float] | None:
