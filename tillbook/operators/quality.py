@@ -197,32 +197,3 @@ def upsert_changes(target: DataFrame, staged: DataFrame, spec: TableSpec) -> Dat
     )
     return agg.select(key, change.alias("change"), "source_rows").orderBy(key)
 
-
-def key_profile(
-    df: DataFrame,
-    key_sets: Sequence[Sequence[str]],
-    null_cols: Sequence[str] = (),
-) -> DataFrame:
-    """Row counts per value of several keys, and NULL counts, in one pass.
-
-    One scan and one shuffle: ``GROUPING SETS`` over every key set plus the
-    empty set, partially aggregated before the shuffle. Returns ``_set``
-    (index into ``key_sets``, or ``-1`` for the totals row), the key columns
-    (NULL where not part of the set), ``n`` and ``null_<col>`` counts (on the
-    totals row).
-    """
-    cols = sorted({c for ks in key_sets for c in ks})
-    sets = [[F.col(c) for c in ks] for ks in key_sets] + [[]]
-    agg = df.groupingSets(sets, *[F.col(c) for c in cols]).agg(
-        F.grouping_id(*[F.col(c) for c in cols]).alias("_gid"),
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in null_cols],
-    )
-    full = (1 << len(cols)) - 1
-    set_index = F.lit(-1)
-    for i, ks in reversed(list(enumerate(key_sets))):
-        gid = full
-        for c in ks:
-            gid &= ~(1 << (len(cols) - 1 - cols.index(c)))
-        set_index = F.when(F.col("_gid") == F.lit(gid), F.lit(i)).otherwise(set_index)
-    return agg.withColumn("_set", set_index).drop("_gid")

@@ -68,53 +68,6 @@ def type_rejects(t: Tables) -> DataFrame:
     return out
 
 
-def _fact_checks(t: Tables, table: str, key: tuple[str, ...]) -> DataFrame:
-    """Key repeats, NOT NULL counts and orphans of one fact from one profile.
-
-    The fact is scanned once: one grouping-sets aggregate yields the row
-    count of every primary-key value, of every foreign-key value and the NULL
-    counts; only the distinct foreign keys are then anti-joined with their
-    parents.
-    """
-    fks = [(col, parent, pk) for child, col, parent, pk in RELATIONSHIPS if child == table]
-    not_null = dict(NOT_NULL)[table]
-    key_sets = [list(key)] + [[col] for col, _, _ in fks]
-    prof = quality.key_profile(getattr(t, table), key_sets, not_null)
-    keyed = " AND ".join(f"{k} IS NOT NULL" for k in key)
-    dup = prof.filter((F.col("_set") == 0) & F.expr(keyed) & (F.col("n") > 1)).agg(
-        F.count(F.lit(1)).alias("n")
-    ).select(
-        F.lit(table).alias("table_name"),
-        F.lit("duplicate_key").alias("check_name"),
-        F.lit("|".join(key)).alias("column_name"),
-        "n",
-    )
-    totals = prof.filter(F.col("_set") == -1)
-    stacked = ", ".join(f"'{c}', null_{c}" for c in not_null)
-    nulls = totals.selectExpr(
-        f"'{table}' AS table_name",
-        "'not_null' AS check_name",
-        f"stack({len(not_null)}, {stacked}) AS (column_name, n)",
-    )
-    out = dup.unionByName(nulls)
-    for i, (col, parent, pk) in enumerate(fks, start=1):
-        values = prof.filter((F.col("_set") == i) & F.col(col).isNotNull()).select(
-            F.col(col).alias("_k"), "n"
-        )
-        orphans = values.join(
-            getattr(t, parent).select(F.col(pk).alias("_k")), "_k", "left_anti"
-        ).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"))
-        out = out.unionByName(
-            orphans.select(
-                F.lit(table).alias("table_name"),
-                F.lit("orphan").alias("check_name"),
-                F.lit(col).alias("column_name"),
-                "n",
-            )
-        )
-    return out
-
-
 def data_quality_report(t: Tables) -> DataFrame:
     """One row per (table, check, column) over every load check.
 
@@ -122,17 +75,34 @@ def data_quality_report(t: Tables) -> DataFrame:
     and relationship, zero counts included; type rejects only for feed
     columns with failures.
     """
-    out = None
-    for table, key in FACT_KEYS:
-        part = _fact_checks(t, table, key)
-        out = part if out is None else out.unionByName(part)
-    for table, cols in NOT_NULL:
-        if table not in dict(FACT_KEYS):
-            out = out.unionByName(
-                quality.null_counts(getattr(t, table).select(*cols), table, cols).select(
-                    "table_name", F.lit("not_null").alias("check_name"), "column_name", "n"
-                )
-            )
+    dup = None
+    for name, keys in FACT_KEYS:
+        part = quality.duplicate_key_values(getattr(t, name).select(*keys), keys).agg(
+            F.count(F.lit(1)).alias("n")
+        )
+        part = part.select(
+            F.lit(name).alias("table_name"),
+            F.lit("duplicate_key").alias("check_name"),
+            F.lit("|".join(keys)).alias("column_name"),
+            "n",
+        )
+        dup = part if dup is None else dup.unionByName(part)
+    nn = null_violations(t).select(
+        "table_name", F.lit("not_null").alias("check_name"), "column_name", "n"
+    )
+    orphans = None
+    for child, col, parent, pk in RELATIONSHIPS:
+        part = quality.orphan_values(getattr(t, child), col, getattr(t, parent), pk).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n")
+        )
+        part = part.select(
+            F.lit(child).alias("table_name"),
+            F.lit("orphan").alias("check_name"),
+            F.lit(col).alias("column_name"),
+            "n",
+        )
+        orphans = part if orphans is None else orphans.unionByName(part)
+    rejects = None
     for feed, spec in FEED_TARGETS.items():
         part = (
             quality.type_rejects(getattr(t, feed), spec, feed)
@@ -140,8 +110,13 @@ def data_quality_report(t: Tables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"))
             .select("table_name", F.lit("type_reject").alias("check_name"), "column_name", "n")
         )
-        out = out.unionByName(part)
-    return out.orderBy("table_name", "check_name", "column_name")
+        rejects = part if rejects is None else rejects.unionByName(part)
+    return (
+        dup.unionByName(nn)
+        .unionByName(orphans)
+        .unionByName(rejects)
+        .orderBy("table_name", "check_name", "column_name")
+    )
 
 
 def inventory_balance(t: Tables) -> DataFrame:
