@@ -47,30 +47,42 @@ def approx_store_customers(txns: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def _approx_points(df: DataFrame, value: str, points) -> DataFrame:
-    qs = df.agg(
-        F.percentile_approx(F.col(value).cast("double"), list(points), QUANTILE_ACCURACY).alias("_q")
+def _points(arr: str, points) -> DataFrame:
+    return F.inline(
+        F.arrays_zip(F.array(*[F.lit(float(p)) for p in points]).alias("p"), F.col(arr).alias("value"))
     )
-    return qs.select(
-        F.posexplode(F.col("_q")).alias("_i", "value"),
-    ).select(
-        F.element_at(F.array(*[F.lit(float(p)) for p in points]), F.col("_i") + 1).alias("p"),
-        "value",
-    ).filter(F.col("value").isNotNull())
 
 
 def approx_spend_cuts(spend: DataFrame) -> DataFrame:
     """Approximate 33rd and 66th percentile of customer spend."""
-    return _approx_points(spend.filter(F.col("total_spend").isNotNull()), "total_spend", TIER_POINTS)
+    q = spend.agg(
+        F.percentile_approx(F.col("total_spend").cast("double"), list(TIER_POINTS), QUANTILE_ACCURACY).alias("_q")
+    )
+    return q.filter(F.col("_q").isNotNull()).select(_points("_q", TIER_POINTS))
 
 
 def approx_rfm_edges(metrics: DataFrame) -> DataFrame:
-    """Approximate inner quintile edges of recency and monetary value."""
-    rec = _approx_points(metrics.filter(F.col("recency").isNotNull()), "recency", QUINTILE_INNER)
-    mon = _approx_points(metrics, "monetary", QUINTILE_INNER)
+    """Approximate inner quintile edges of recency and monetary value.
+
+    Both sketches are built in one aggregate over the metrics (NULLs are
+    skipped), so the metrics are computed once.
+    """
+    q = metrics.agg(
+        F.percentile_approx(F.col("recency").cast("double"), list(QUINTILE_INNER), QUANTILE_ACCURACY).alias("_r"),
+        F.percentile_approx(F.col("monetary").cast("double"), list(QUINTILE_INNER), QUANTILE_ACCURACY).alias("_m"),
+    )
+    rows = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            F.lit(float(p)).alias("p"),
+            F.element_at(F.col(arr), i + 1).alias("value"),
+        )
+        for metric, arr in (("recency", "_r"), ("monetary", "_m"))
+        for i, p in enumerate(QUINTILE_INNER)
+    ]
     return (
-        rec.select(F.lit("recency").alias("metric"), "p", "value")
-        .unionByName(mon.select(F.lit("monetary").alias("metric"), "p", "value"))
+        q.select(F.inline(F.array(*rows)))
+        .filter(F.col("value").isNotNull())
         .orderBy("metric", "p")
     )
 

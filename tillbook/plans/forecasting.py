@@ -122,8 +122,16 @@ def forecast_backtest(kpis: DataFrame, min_months: int = MIN_MONTHS_FOR_LINEAR)
     )
 
 
-def revenue_trend(kpis: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Chart data: actual monthly revenue, the forecast point, the last-actual flag."""
+def revenue_trend(kpis: DataFrame, forecast: DataFrame | None = None) -> DataFrame:
+    """Chart data: actual monthly revenue, the forecast point, the last-actual flag.
+
+    Without ``forecast`` the KPI table (one row per month) is checkpointed
+    once and the forecast is computed from it, so the sales are scanned once
+    for all three parts of the chart.
+    """
+    if forecast is None:
+        kpis = kpis.select("month", "revenue").checkpoint(eager=True)
+        forecast = forecast_series(kpis)
     last = kpis.agg(F.max("month").alias("_last"))
     actual = kpis.crossJoin(F.broadcast(last)).select(
         "month",

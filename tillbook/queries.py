@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans import approx, checks, cleaning, forecasting, jobs, reports, rfm
-from tillbook.session import scratch_dir
+from tillbook.session import checkpoint_root, scratch_dir
 from tillbook.streaming import sales as streaming
 from tillbook.sources.files import stage
 from tillbook.tables import CUSTOMERS, Tables
@@ -161,8 +161,8 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue chart data: actual months, the forecast and the last-actual flag."""
-    kpis = _kpis(spark, data_dir)
-    return forecasting.revenue_trend(kpis, forecasting.forecast_series(kpis))
+    checkpoint_root(spark)
+    return forecasting.revenue_trend(_kpis(spark, data_dir))
 
 
 # -------------------------------------------------------------------- RFM
