@@ -89,8 +89,10 @@ def start_ingest(stream: DataFrame, out_dir: str) -> list[StreamingQuery]:
     """Quarantine rows missing a required column; keep one row per id in the fact.
 
     The fact de-duplicates on ``transaction_id`` with the state store, so an id
-    arriving again in any later batch is dropped. Returns the two queries
-    (``fact`` and ``quarantine``), each with its own checkpoint.
+    arriving again in any later batch is dropped. That state holds every id
+    ever seen; :func:`tillbook.session.build_session` selects the RocksDB
+    state store so it lives on disk. Returns the two queries (``fact`` and
+    ``quarantine``), each with its own checkpoint.
     """
     good = stream.filter(required_present()).dropDuplicates(["transaction_id"])
     bad = stream.filter(~required_present())
@@ -134,14 +136,19 @@ def _partials_sink(
     base = f"{out_dir}/{PARTIALS}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for table, df in parts(batch).items():
-            (
-                df.withColumn("batch_id", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(f"{base}/{table}")
-            )
+        # Several partial tables read the same micro-batch; keep it once.
+        batch.persist()
+        try:
+            for table, df in parts(batch).items():
+                (
+                    df.withColumn("batch_id", F.lit(batch_id))
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("batch_id")
+                    .parquet(f"{base}/{table}")
+                )
+        finally:
+            batch.unpersist()
         if after is not None:
             after(batch_id)
 
