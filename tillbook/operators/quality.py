@@ -195,5 +195,5 @@ def upsert_changes(target: DataFrame, staged: DataFrame, spec: TableSpec) -> Dat
         .when(F.col("_differs") == 1, F.lit("update"))
         .otherwise(F.lit("unchanged"))
     )
-    return agg.select(key, change.alias("change"), "source_rows").orderBy(key)
+    return agg.select(key, change.alias("change"), "source_rows")
 

@@ -36,9 +36,7 @@ DIMENSIONS: tuple[tuple[str, TableSpec], ...] = (
 
 
 def duplicate_keys(t: Tables) -> DataFrame:
-    return quality.duplicate_keys([(n, getattr(t, n), k) for n, k in FACT_KEYS]).orderBy(
-        "table_name", "key_text"
-    )
+    return quality.duplicate_keys([(n, getattr(t, n), k) for n, k in FACT_KEYS])
 
 
 def null_violations(t: Tables) -> DataFrame:
@@ -49,7 +47,7 @@ def orphan_keys(t: Tables) -> DataFrame:
     rels = [
         (f"{c}.{col}", getattr(t, c), col, getattr(t, p), pk) for c, col, p, pk in RELATIONSHIPS
     ]
-    return quality.orphan_keys(rels).orderBy("relationship", "key_value")
+    return quality.orphan_keys(rels)
 
 
 def length_violations(t: Tables) -> DataFrame:
@@ -57,7 +55,7 @@ def length_violations(t: Tables) -> DataFrame:
     for name, spec in DIMENSIONS:
         part = quality.length_violations(getattr(t, name), spec, name)
         out = part if out is None else out.unionByName(part)
-    return out.orderBy("table_name", "key_value", "column_name")
+    return out
 
 
 def type_rejects(t: Tables) -> DataFrame:
@@ -148,7 +146,6 @@ def inventory_balance(t: Tables) -> DataFrame:
             (F.col("closing_stock").cast("long") - expected).alias("difference"),
         )
         .filter(F.col("difference") != 0)
-        .orderBy("product_id", "date")
     )
 
 

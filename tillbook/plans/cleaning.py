@@ -163,7 +163,6 @@ def monthly_kpis_by_store(clean: DataFrame) -> DataFrame:
             exact_mean("discount_pct").alias("avg_discount"),
             F.count_distinct("customer_id").alias("customers"),
         )
-        .orderBy("store_id", "month")
     )
 
 

@@ -145,13 +145,13 @@ def forecast_naive(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's cleaned revenue for every store."""
     per_store = cleaning.monthly_kpis_by_store(_clean(spark, data_dir))
-    return forecasting.forecast_series(per_store, ["store_id"]).orderBy("store_id")
+    return forecasting.forecast_series(per_store, ["store_id"])
 
 
 def forecast_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's cleaned revenue for every product."""
     per_product = cleaning.monthly_revenue_by_product(_clean(spark, data_dir))
-    return forecasting.forecast_series(per_product, ["product_id"]).orderBy("product_id")
+    return forecasting.forecast_series(per_product, ["product_id"])
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

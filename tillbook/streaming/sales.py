@@ -285,7 +285,6 @@ def store_performance_result(spark: SparkSession, out_dir: str, stores: DataFram
     return (
         per.join(stores.select("store_id", "store_name", "city", "region"), "store_id")
         .select("store_id", "store_name", "city", "region", "orders", "revenue", "avg_discount")
-        .orderBy(F.col("revenue").desc_nulls_last(), "store_id")
     )
 
 
