@@ -101,3 +101,71 @@ def test_low_stock_alerts_stream(spark, scratch_dir):
     assert_same_rows(
         _rows(spark.read.parquet(f"{out}/alerts")), _rows(reports.low_stock(t.inventory, t.products)), "alerts"
     )
+
+
+def _tx(spark, rows):
+    from decimal import Decimal
+
+    from tillbook.tables import TRANSACTIONS
+
+    return spark.createDataFrame(
+        [(i, d, 1, 1, 1, 1, Decimal("0.00"), "Card", Decimal(str(a))) for i, d, a in rows],
+        TRANSACTIONS.schema,
+    )
+
+
+def test_daily_revenue_drops_rows_later_than_the_allowance(spark, scratch_dir):
+    import datetime as dt
+
+    from tillbook.tables import TRANSACTIONS
+
+    D = dt.date
+    landing = os.path.join(scratch_dir, "landing")
+    out = os.path.join(scratch_dir, "daily")
+
+    def run():
+        src = S.read_arrivals(spark, landing, TRANSACTIONS.schema, recursive=True)
+        S.run_to_end(S.start_daily_revenue(src, out))
+        return {r.day: float(r.revenue) for r in spark.read.parquet(f"{out}/daily").collect()}
+
+    # Made-up sales: ten days, then a late row for day 2 and an on-time one for day 8.
+    _tx(spark, [(i, D(2024, 1, i), 10.0 * i) for i in range(1, 11)]).coalesce(1).write.parquet(
+        os.path.join(landing, "1")
+    )
+    # The watermark is the newest date less three days: days 1 to 6 are final.
+    assert run() == {D(2024, 1, i): 10.0 * i for i in range(1, 7)}
+    _tx(spark, [(100, D(2024, 1, 2), 999.0), (101, D(2024, 1, 8), 1.0)]).coalesce(1).write.parquet(
+        os.path.join(landing, "2")
+    )
+    # After the restart the late row for day 2 is dropped; days stay final.
+    assert run() == {D(2024, 1, i): 10.0 * i for i in range(1, 7)}
+
+
+def test_customer_feed_stream_merges_each_file(spark, scratch_dir):
+    from tillbook.plans import warehouse as W
+    from tillbook.streaming.feeds import FEED_SCHEMA, start_customer_upserts
+
+    cols = [c.split()[0] for c in FEED_SCHEMA.split(", ")]
+    wh = W.Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    wh.create()
+    landing = os.path.join(scratch_dir, "feeds")
+    checkpoint = os.path.join(scratch_dir, "ckpt")
+
+    def land_and_run(name, rows):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, name))
+        src = S.read_arrivals(spark, landing, FEED_SCHEMA, recursive=True)
+        start_customer_upserts(src, wh, checkpoint).awaitTermination()
+        return {r.customer_id: r.customer_name for r in wh.table("customers").collect()}
+
+    assert len(cols) == 9
+    # Made-up customer feed files.
+    first = [
+        ("1", "Ann", "F", "30", "C", "S", "North", "2020-01-01", "Consumer"),
+        ("2", "Bo", "M", "40", "C", "S", "South", "2021-02-02", "Corporate"),
+    ]
+    assert land_and_run("1", first) == {1: "Ann", 2: "Bo"}
+    second = [
+        ("2", "Bob", "M", "41", "C", "S", "South", "2021-02-02", "Corporate"),
+        ("3", "Cy", "", "", "", "", "", "", ""),
+    ]
+    assert land_and_run("2", second) == {1: "Ann", 2: "Bob", 3: "Cy"}

@@ -40,11 +40,15 @@ def read_arrivals(
     schema,
     file_glob: str | None = None,
     max_files_per_trigger: int = 1,
+    recursive: bool = False,
 ) -> DataFrame:
-    """A stream of the Parquet files arriving in ``folder``."""
+    """A stream of the Parquet files arriving in ``folder`` (and its
+    sub-folders when ``recursive``), oldest first."""
     r = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         r = r.option("pathGlobFilter", file_glob)
+    if recursive:
+        r = r.option("recursiveFileLookup", True)
     return r.parquet(folder)
 
 
