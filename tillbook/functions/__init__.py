@@ -5,7 +5,6 @@ from tillbook.functions.rounding import (
     cents_half_away,
     cents_half_even,
     round_cents_exact,
-    round_half_up,
 )
 
 __all__ = [
@@ -15,5 +14,4 @@ __all__ = [
     "month_text",
     "next_month_text",
     "round_cents_exact",
-    "round_half_up",
 ]

@@ -8,7 +8,8 @@ Three different rules are in use and none of them is Spark's ``round``:
   to even, which is what a correctly rounding ``round(x, 2)`` does. ``x * 100``
   can itself round across a half-cent, so :func:`round_cents_exact` splits the
   product into an exact sum of doubles first.
-* Mean discounts are decimals rounded half-up (``F.round`` on a decimal).
+* Mean discounts are rounded half away from zero to six decimals, in exact
+  integer arithmetic (:func:`tillbook.functions.money.mean_half_up`).
 """
 
 from __future__ import annotations
@@ -63,8 +64,3 @@ def round_cents_exact(x: Column | str) -> Column:
         .otherwise(k)
     )
     return F.when(v.isNull(), F.lit(None).cast("double")).otherwise(corrected / F.lit(100.0))
-
-
-def round_half_up(x: Column | str, scale: int) -> Column:
-    """Decimal rounding with halves away from zero (Spark's ``round``)."""
-    return F.round(_col(x), scale)

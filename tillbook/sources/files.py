@@ -12,7 +12,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -60,27 +59,6 @@ def stage(feed: DataFrame, spec: TableSpec, max_errors: int = DEFAULT_MAX_ERRORS
     return accepted, rejected
 
 
-def stage_lazily(feed: DataFrame, spec: TableSpec, max_errors: int = DEFAULT_MAX_ERRORS) -> DataFrame:
-    """:func:`stage` without an eager action: the accepted rows of ``feed``.
-
-    The reject count is a one-row aggregate joined to every accepted row, so
-    the query fails on evaluation when the limit is exceeded.
-    """
-    conv = convert_feed(feed, spec)
-    ok = row_ok(spec)
-    count = conv.agg(F.count_if(~ok).alias("_bad"))
-    limit = F.when(
-        F.col("_bad") > F.lit(max_errors),
-        F.raise_error(F.lit(f"{spec.name}: rejected rows exceed the limit of {max_errors}")),
-    ).otherwise(F.lit(True))
-    return (
-        conv.filter(ok)
-        .crossJoin(F.broadcast(count.select(limit.alias("_within"))))
-        .filter(F.col("_within"))
-        .select(*spec.columns)
-    )
-
-
 def read_typed_csv(
     spark: SparkSession,
     path: str,
@@ -135,10 +113,3 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> int:
 def read_csv_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV folder written by :func:`write_dataset`, by header name."""
     return read_feed_csv(spark, path, schema)
-
-
-def write_datasets(frames: Mapping[str, DataFrame], out_dir: str, fmt: str = "parquet") -> dict[str, int]:
-    """Write several named datasets below ``out_dir``; return their row counts."""
-    return {
-        name: write_dataset(df, f"{out_dir.rstrip('/')}/{name}", fmt) for name, df in frames.items()
-    }

@@ -129,17 +129,6 @@ FEED_TARGETS: dict[str, TableSpec] = {
     "store_feed": STORES,
 }
 
-# Name of each warehouse table among the stored input tables; the sales fact
-# arrives as ``txns``.
-SOURCE_NAMES: dict[str, str] = {
-    "customers": "customers",
-    "products": "products",
-    "stores": "stores",
-    "transactions": "txns",
-    "inventory": "inventory",
-}
-
-
 def _text_schema(spec: TableSpec) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in spec.columns])
 
