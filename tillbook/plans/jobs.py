@@ -174,3 +174,50 @@ __all__ = [
     "report_bundle",
     "sales_reports_job",
 ]
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect): what each job writes, as row counts.
+
+PARQUET_ROUNDTRIP_SQL = cleaning.CLEAN_TRANSACTIONS_SQL
+
+CSV_ROUNDTRIP_SQL = rfm.RFM_SCORES_SQL
+
+
+def _counts_sql(label: str, parts: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {label}, COUNT(*) AS row_count FROM ({sql}) AS q{i}"
+        for i, (name, sql) in enumerate(parts.items())
+    )
+
+
+ETL_FORECAST_JOB_SQL = _counts_sql(
+    "dataset",
+    {
+        "clean_transactions": cleaning.CLEAN_TRANSACTIONS_SQL,
+        "kpis_monthly": cleaning.MONTHLY_KPIS_SQL,
+        "forecast_next_month": forecasting.FORECAST_NEXT_MONTH_SQL,
+        "rfm_scores": rfm.RFM_SCORES_SQL,
+    },
+)
+
+REPORT_BUNDLE_SQL = _counts_sql(
+    "dataset",
+    {
+        "Clean_Transactions": cleaning.CLEAN_TRANSACTIONS_SQL,
+        "KPIs_Monthly": cleaning.MONTHLY_KPIS_SQL,
+        "Forecast": forecasting.FORECAST_NEXT_MONTH_SQL,
+        "RFM_Scores": rfm.RFM_SCORES_SQL,
+    },
+)
+
+SALES_REPORTS_JOB_SQL = _counts_sql(
+    "report_name",
+    {
+        "revenue_by_month": reports.REVENUE_BY_MONTH_SQL,
+        "top_products": reports.TOP_PRODUCTS_SQL,
+        "customer_spend_tiers": reports.CUSTOMER_SPEND_TIERS_SQL,
+        "low_stock": reports.LOW_STOCK_SQL,
+        "store_performance": reports.STORE_PERFORMANCE_SQL,
+    },
+)

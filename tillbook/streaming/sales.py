@@ -377,3 +377,16 @@ def start_daily_revenue(stream: DataFrame, out_dir: str, lateness: str = "3 days
         )
     )
     return _file_sink(daily, f"{out_dir}/daily", f"{out_dir}/_checkpoints/daily", "daily_revenue")
+
+
+# ------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect): once every file has arrived, each stream's
+# result equals its batch query over the whole table.
+
+CLEAN_TRANSACTIONS_STREAM_SQL = cleaning.CLEAN_TRANSACTIONS_SQL
+REVENUE_BY_MONTH_STREAM_SQL = reports.REVENUE_BY_MONTH_SQL
+MONTHLY_KPIS_STREAM_SQL = cleaning.MONTHLY_KPIS_SQL
+STORE_PERFORMANCE_STREAM_SQL = reports.STORE_PERFORMANCE_SQL
+RFM_METRICS_STREAM_SQL = rfm.RFM_METRICS_SQL
+RFM_SCORES_STREAM_SQL = rfm.RFM_SCORES_SQL
+LOW_STOCK_ALERTS_STREAM_SQL = reports.LOW_STOCK_SQL
