@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators import ranking
 from tillbook.plans import approx, checks, cleaning, forecasting, jobs, reports, rfm
 from tillbook.session import checkpoint_root, scratch_dir
 from tillbook.streaming import sales as streaming
 from tillbook.sources.files import stage
+from tillbook.sources.versions import VersionedDataset
 from tillbook.tables import CUSTOMERS, Tables
 
 # ---------------------------------------------------------------- reports
@@ -77,12 +79,10 @@ def store_performance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact spend percentiles at the tier cuts and the quintile points."""
-    from tillbook.operators.ranking import exact_percentiles as pct
-
     t = Tables(spark, data_dir)
     spend = reports.customer_spend(t.txns, t.customers)
     ps = (0.0, 0.2, 0.33, 0.4, 0.6, 0.66, 0.8, 1.0)
-    return pct(spend, "total_spend", ps, ["customer_id"]).select("p", "value").orderBy("p")
+    return ranking.exact_percentiles(spend, "total_spend", ps, ["customer_id"]).select("p", "value").orderBy("p")
 
 
 # ------------------------------------------------------- cleaning and KPIs
@@ -396,8 +396,6 @@ def rfm_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete RFM rescoring published after every arriving batch."""
-    from tillbook.sources.versions import VersionedDataset
-
     out = _stream_dir(spark, "rfm-scores")
     t = Tables(spark, data_dir)
     scores = VersionedDataset(spark, f"{out}/scores")
