@@ -57,3 +57,25 @@ def test_results_do_not_depend_on_partitioning(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_rank_spreads_a_value_held_by_a_third_of_rows(spark):
+    from pyspark.sql import functions as F
+
+    from tillbook.operators.ranking import rank_within
+
+    n = 30_000
+    df = spark.range(n).select(
+        F.col("id").alias("customer_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(5.0)).otherwise(F.rand(7) * 100).alias("v"),
+    )
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        ranked = rank_within(df, ["v", "customer_id"], rank_col="k", num_partitions=8)
+        sizes = [r["count"] for r in ranked.groupBy(F.spark_partition_id()).count().collect()]
+        ks = sorted(r.k for r in ranked.select("k").collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert ks == list(range(1, n + 1))
+    assert max(sizes) < 2 * n / len(sizes)
