@@ -215,3 +215,39 @@ def test_batch_job_from_csv_matches_parquet(spark, scratch_dir):
     a = spark.read.csv(os.path.join(scratch_dir, "a", "rfm_scores"), header=True)
     b = spark.read.csv(os.path.join(scratch_dir, "b", "rfm_scores"), header=True)
     assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
+
+
+def test_load_from_csv_folder(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from tillbook.operators.quality import convert_feed, row_ok
+    from tillbook.tables import PRODUCTS
+
+    t = Tables(spark, data_dir("sf0.001"))
+    csv_dir = os.path.join(scratch_dir, "csv")
+
+    def write(df, name):
+        (
+            df.coalesce(1).write.option("header", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(os.path.join(csv_dir, name))
+        )
+
+    def passing(df, spec):
+        text = df.select(*[F.col(c).cast("string").alias(c) for c in spec.columns])
+        return convert_feed(text, spec).filter(row_ok(spec)).select(
+            *[F.col(f"_raw_{c}").alias(c) for c in spec.columns]
+        )
+
+    # The files hold the stored tables as text: dimension rows that pass the
+    # conversion rules, and fact rows that pass the key rules.
+    write(passing(t.stores, STORES), "stores.csv")
+    write(passing(t.products, PRODUCTS), "products.csv")
+    write(passing(t.customers, CUSTOMERS), "customers.csv")
+    txns = t.txns.dropna(subset=list(TRANSACTIONS.not_null)).dropDuplicates(["transaction_id"])
+    write(txns, "transactions.csv")
+    write(t.inventory.dropDuplicates(["product_id", "date"]), "inventory.csv")
+    result = W.load_warehouse_from_csv(spark, csv_dir, os.path.join(scratch_dir, "wh"))
+    assert result.counts["transactions"] == txns.count()
+    assert result.counts["stores"] == passing(t.stores, STORES).count()
+    assert result.counts["inventory"] == t.inventory.dropDuplicates(["product_id", "date"]).count()

@@ -73,9 +73,13 @@ def read_typed_csv(
     """
     if not enforce_widths:
         spec = replace(spec, widths={})
-    text = T.StructType([T.StructField(c, T.StringType(), True) for c in spec.columns])
-    raw = _csv_reader(spark).option("enforceSchema", True).schema(text).csv(path)
-    return stage(raw, spec, max_errors)
+    return stage(read_text_csv(spark, path, spec.columns), spec, max_errors)
+
+
+def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A headed CSV as text fields bound by position to ``columns``."""
+    text = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+    return _csv_reader(spark).option("enforceSchema", True).schema(text).csv(path)
 
 
 def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
