@@ -66,6 +66,15 @@ def test_reload_replaces_fact_and_keeps_old_version_on_failure(spark, scratch_di
     new = [(2, dt.date(1998, 1, 1), 1, 9, 1, 2, Decimal("0.00"), "Cash", Decimal("7.00"))]
     W.reload(wh, "transactions", _tx_rows(spark, new))
     assert [r.transaction_id for r in wh.table("transactions").collect()] == [2]
+    # The dimensions are empty, so every foreign key is reported, not blocked.
+    from tillbook.sources.versions import VersionedDataset
+
+    report = VersionedDataset(spark, f"{wh.root}/_reports/orphans_transactions").read()
+    assert sorted((r.relationship, r.key_value, r.n) for r in report.collect()) == [
+        ("transactions.customer_id", 1, 1),
+        ("transactions.product_id", 1, 1),
+        ("transactions.store_id", 9, 1),
+    ]
     with pytest.raises(LoadError, match="appears 2 times"):
         W.reload(wh, "transactions", _tx_rows(spark, new + new))
     with pytest.raises(LoadError, match="NULL"):
