@@ -175,8 +175,13 @@ def upsert_changes(target: DataFrame, staged: DataFrame, spec: TableSpec) -> Dat
     key = spec.key[0]
     others = [c for c in spec.columns if c != key]
     src = staged.filter(F.col(key).isNotNull())
-    tgt = target.select(key, *[F.col(c).alias(f"_t_{c}") for c in others]).withColumn(
-        "_in_target", F.lit(True)
+    # Only target rows whose key is in the (small) feed take part: a semi-join
+    # on the feed's keys, which adaptive execution broadcasts, instead of
+    # shuffling the whole dimension into the comparison.
+    tgt = (
+        target.join(src.select(key).distinct(), key, "left_semi")
+        .select(key, *[F.col(c).alias(f"_t_{c}") for c in others])
+        .withColumn("_in_target", F.lit(True))
     )
     differs = None
     for c in others:

@@ -1,0 +1,2 @@
+"""Business plans over the store-sales tables: reports, cleaning and KPIs,
+forecasts, RFM scoring, load checks, the warehouse build and batch jobs."""

@@ -1,0 +1,2 @@
+"""Sources and sinks: typed and header-bound CSV loads, Parquet and CSV
+dataset writes, and immutable published versions."""

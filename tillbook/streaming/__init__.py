@@ -1,0 +1 @@
+"""Structured Streaming versions of the sales jobs and feed merges."""
