@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.plans import warehouse as W
 from tillbook.sources.files import DEFAULT_MAX_ERRORS, stage
 from tillbook.tables import CUSTOMERS
-from tillbook.streaming.sales import read_arrivals
+from tillbook.streaming.sales import read_arrivals, unique_name
 
 FEED_SCHEMA = ", ".join(f"{c} string" for c in CUSTOMERS.columns)
 
@@ -34,7 +34,7 @@ def start_customer_upserts(
     return (
         stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
-        .queryName("customer_feed_upserts")
+        .queryName(unique_name("customer_feed_upserts"))
         .trigger(availableNow=True)
         .start()
     )

@@ -20,6 +20,7 @@ folder and can be stopped and restarted at any point:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +68,17 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def unique_name(name: str) -> str:
+    """A query name that cannot clash with another active query's."""
+    return f"{name}-{uuid.uuid4().hex[:8]}"
+
+
 def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str) -> StreamingQuery:
     return (
         df.writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
-        .queryName(name)
+        .queryName(unique_name(name))
         .trigger(availableNow=True)
         .outputMode("append")
         .start()
@@ -159,7 +165,7 @@ def _partials_sink(
     return (
         stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
-        .queryName(name)
+        .queryName(unique_name(name))
         .trigger(availableNow=True)
         .start()
     )
