@@ -260,3 +260,20 @@ def test_load_from_csv_folder(spark, scratch_dir):
     assert result.counts["transactions"] == txns.count()
     assert result.counts["stores"] == passing(t.stores, STORES).count()
     assert result.counts["inventory"] == t.inventory.dropDuplicates(["product_id", "date"]).count()
+
+
+def test_roundtrips_replace_earlier_output(spark, scratch_dir):
+    from tillbook.plans import cleaning, jobs
+
+    t = Tables(spark, data_dir("sf0.001"))
+    path = os.path.join(scratch_dir, "clean")
+    once = sorted(tuple(r) for r in jobs.parquet_roundtrip(t.txns, t.products, path).collect())
+    twice = sorted(tuple(r) for r in jobs.parquet_roundtrip(t.txns, t.products, path).collect())
+    expected = sorted(tuple(r) for r in cleaning.clean_transactions(t.txns, t.products).collect())
+    assert once == twice == expected
+    assert spark.read.parquet(path).columns == cleaning.CLEAN_COLUMNS
+
+    out = os.path.join(scratch_dir, "csv")
+    first = sorted(tuple(r) for r in jobs.csv_roundtrip(t.txns, t.products, out).collect())
+    second = sorted(tuple(r) for r in jobs.csv_roundtrip(t.txns, t.products, out).collect())
+    assert first == second and len(first) > 0
