@@ -162,7 +162,8 @@ def exact_percentiles(
     spark = df.sparkSession
     if group_col:
         gtype = df.schema[group_col].dataType.simpleString()
-        rows = [(g, p, v, n) for (g, p), (v, n) in sorted(values.items(), key=lambda kv: (str(kv[0][0]), kv[0][1]))]
+        ordered = sorted(values.items(), key=lambda kv: (str(kv[0][0]), kv[0][1]))
+        rows = [(g, p, v, n) for (g, p), (v, n) in ordered]
         return spark.createDataFrame(rows, f"{group_col} {gtype}, p double, value double, n long")
     rows = [(p, v, n) for (_, p), (v, n) in sorted(values.items(), key=lambda kv: kv[0][1])]
     return spark.createDataFrame(rows, "p double, value double, n long")

@@ -47,6 +47,11 @@ def approx_store_customers(txns: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def _sketch(col: str, points) -> F.Column:
+    """Approximate quantiles of ``col`` (as double) at ``points``; NULLs skipped."""
+    return F.percentile_approx(F.col(col).cast("double"), list(points), QUANTILE_ACCURACY)
+
+
 def _points(arr: str, points) -> DataFrame:
     return F.inline(
         F.arrays_zip(F.array(*[F.lit(float(p)) for p in points]).alias("p"), F.col(arr).alias("value"))
@@ -55,9 +60,7 @@ def _points(arr: str, points) -> DataFrame:
 
 def approx_spend_cuts(spend: DataFrame) -> DataFrame:
     """Approximate 33rd and 66th percentile of customer spend."""
-    q = spend.agg(
-        F.percentile_approx(F.col("total_spend").cast("double"), list(TIER_POINTS), QUANTILE_ACCURACY).alias("_q")
-    )
+    q = spend.agg(_sketch("total_spend", TIER_POINTS).alias("_q"))
     return q.filter(F.col("_q").isNotNull()).select(_points("_q", TIER_POINTS))
 
 
@@ -68,8 +71,8 @@ def approx_rfm_edges(metrics: DataFrame) -> DataFrame:
     skipped), so the metrics are computed once.
     """
     q = metrics.agg(
-        F.percentile_approx(F.col("recency").cast("double"), list(QUINTILE_INNER), QUANTILE_ACCURACY).alias("_r"),
-        F.percentile_approx(F.col("monetary").cast("double"), list(QUINTILE_INNER), QUANTILE_ACCURACY).alias("_m"),
+        _sketch("recency", QUINTILE_INNER).alias("_r"),
+        _sketch("monetary", QUINTILE_INNER).alias("_m"),
     )
     rows = [
         F.struct(

@@ -126,7 +126,9 @@ def inventory_balance(t: Tables) -> DataFrame:
     """
     inv = t.inventory
     expected = (
-        F.col("opening_stock").cast("long") + F.col("purchased").cast("long") - F.col("sold").cast("long")
+        F.col("opening_stock").cast("long")
+        + F.col("purchased").cast("long")
+        - F.col("sold").cast("long")
     )
     return (
         inv.filter(
@@ -204,14 +206,17 @@ def _rule_sql(col: str, spec: TableSpec, is_last: bool) -> str:
     trimmed = f"trim({text})"
     blank = f"({col} IS NULL OR trim({text}) = '')"
     dtype = spec.schema[col].dataType
-    if isinstance(dtype, T.LongType):
-        valid = f"(regexp_matches({trimmed}, '^[+-]?[0-9]+$') AND TRY_CAST({trimmed} AS BIGINT) IS NOT NULL)"
-    elif isinstance(dtype, T.IntegerType):
-        valid = f"(regexp_matches({trimmed}, '^[+-]?[0-9]+$') AND TRY_CAST({trimmed} AS INTEGER) IS NOT NULL)"
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        sql_type = "BIGINT" if isinstance(dtype, T.LongType) else "INTEGER"
+        valid = (
+            f"(regexp_matches({trimmed}, '^[+-]?[0-9]+$') "
+            f"AND TRY_CAST({trimmed} AS {sql_type}) IS NOT NULL)"
+        )
     elif isinstance(dtype, T.DecimalType):
         digits = dtype.precision - dtype.scale
         valid = (
-            f"regexp_matches({trimmed}, '^[+-]?([0-9]{{1,{digits}}}(\\.[0-9]{{0,2}})?|\\.[0-9]{{1,2}})$')"
+            f"regexp_matches({trimmed}, "
+            f"'^[+-]?([0-9]{{1,{digits}}}(\\.[0-9]{{0,2}})?|\\.[0-9]{{1,2}})$')"
         )
     elif isinstance(dtype, T.DateType):
         valid = (
@@ -253,7 +258,10 @@ def _accepted_sql(feed: str, spec: TableSpec) -> str:
         if dtype == "STRING":
             expr = f"CASE WHEN {c} IS NULL OR trim({text}) = '' THEN NULL ELSE {text} END"
         else:
-            expr = f"CASE WHEN {c} IS NULL OR trim({text}) = '' THEN NULL ELSE CAST(trim({text}) AS {dtype}) END"
+            expr = (
+                f"CASE WHEN {c} IS NULL OR trim({text}) = '' THEN NULL "
+                f"ELSE CAST(trim({text}) AS {dtype}) END"
+            )
         conv.append(f"{expr} AS {c}")
     return f"SELECT {', '.join(conv)} FROM {feed} WHERE {checks}"
 

@@ -82,7 +82,8 @@ def exact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     spend = reports.customer_spend(t.txns, t.customers)
     ps = (0.0, 0.2, 0.33, 0.4, 0.6, 0.66, 0.8, 1.0)
-    return ranking.exact_percentiles(spend, "total_spend", ps, ["customer_id"]).select("p", "value").orderBy("p")
+    pct = ranking.exact_percentiles(spend, "total_spend", ps, ["customer_id"])
+    return pct.select("p", "value").orderBy("p")
 
 
 # ------------------------------------------------------- cleaning and KPIs
@@ -406,9 +407,7 @@ def rfm_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     latest = scores.read()
     if latest is None:
-        return spark.createDataFrame(
-            [], "customer_id long, recency int, frequency long, monetary double, R int, F int, M int, RFM_Score int"
-        )
+        return spark.createDataFrame([], jobs.RFM_SCORES_SCHEMA)
     return latest
 
 

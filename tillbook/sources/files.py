@@ -41,7 +41,9 @@ def _csv_reader(spark: SparkSession):
     )
 
 
-def stage(feed: DataFrame, spec: TableSpec, max_errors: int = DEFAULT_MAX_ERRORS) -> tuple[DataFrame, DataFrame]:
+def stage(
+    feed: DataFrame, spec: TableSpec, max_errors: int = DEFAULT_MAX_ERRORS
+) -> tuple[DataFrame, DataFrame]:
     """Convert raw text rows to the types of ``spec``: ``(accepted, rejected)``.
 
     Raises :class:`LoadError` when more than ``max_errors`` rows are

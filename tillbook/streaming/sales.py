@@ -108,7 +108,9 @@ def start_ingest(stream: DataFrame, out_dir: str) -> list[StreamingQuery]:
     bad = stream.filter(~required_present())
     return [
         _file_sink(good, f"{out_dir}/fact", f"{out_dir}/_checkpoints/fact", "ingest_fact"),
-        _file_sink(bad, f"{out_dir}/quarantine", f"{out_dir}/_checkpoints/quarantine", "ingest_quarantine"),
+        _file_sink(
+            bad, f"{out_dir}/quarantine", f"{out_dir}/_checkpoints/quarantine", "ingest_quarantine"
+        ),
     ]
 
 
