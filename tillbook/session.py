@@ -35,6 +35,9 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Rankings checkpoint their sorted rows; let Spark remove those files
+        # once the checkpointed data is no longer referenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streaming de-duplication keeps every key ever seen; RocksDB keeps
         # that state on local disk with incremental checkpoints instead of
         # in executor memory.
