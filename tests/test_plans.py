@@ -79,3 +79,18 @@ def test_rank_spreads_a_value_held_by_a_third_of_rows(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert ks == list(range(1, n + 1))
     assert max(sizes) < 2 * n / len(sizes)
+
+
+def test_price_list_broadcast_only_below_its_bound(spark):
+    from tillbook.operators.joins import broadcast_if_small
+    from tillbook.tables import Tables
+
+    t = Tables(spark, data_dir("sf0.001"))
+    small = t.txns.join(broadcast_if_small(t.products, t.products), "product_id")
+    large = t.txns.join(broadcast_if_small(t.products, t.products, max_rows=1), "product_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in large._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

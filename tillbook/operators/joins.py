@@ -1,0 +1,24 @@
+"""Join helpers with an explicit, checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, shipped whole to every task: a two-column
+# lookup of this size is a few hundred MB once hashed.
+BROADCAST_MAX_ROWS = 10_000_000
+
+
+def broadcast_if_small(
+    lookup: DataFrame, source: DataFrame, max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """``lookup`` marked for broadcast when ``source`` has at most ``max_rows`` rows.
+
+    ``source`` is the table ``lookup`` is derived from with at most one row
+    per source row (a projection or a per-key aggregate), so its row count
+    bounds the broadcast; counting a Parquet table reads only file metadata.
+    Above the bound the join is left to a sort-merge join, where adaptive
+    execution splits skewed keys.
+    """
+    return F.broadcast(lookup) if source.count() <= max_rows else lookup
