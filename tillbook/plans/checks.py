@@ -247,10 +247,15 @@ TYPE_REJECTS_SQL = "\nUNION ALL\n".join(
 )
 
 
-def _accepted_sql(feed: str, spec: TableSpec) -> str:
-    """DuckDB: accepted feed rows converted to the warehouse types."""
+def feed_rules_sql(spec: TableSpec) -> str:
+    """DuckDB: TRUE when every raw field of a feed row passes the conversion rules."""
+    cols = spec.columns
+    return " AND ".join(_rule_sql(c, spec, i == len(cols) - 1) for i, c in enumerate(cols))
+
+
+def feed_converted_sql(spec: TableSpec) -> str:
+    """DuckDB: the select list converting raw feed fields to the warehouse types."""
     cols = spec.columns
-    checks = " AND ".join(_rule_sql(c, spec, i == len(cols) - 1) for i, c in enumerate(cols))
     conv = []
     for i, c in enumerate(cols):
         text = f"regexp_replace({c}, '\\r$', '')" if i == len(cols) - 1 else c
@@ -263,7 +268,12 @@ def _accepted_sql(feed: str, spec: TableSpec) -> str:
                 f"ELSE CAST(trim({text}) AS {dtype}) END"
             )
         conv.append(f"{expr} AS {c}")
-    return f"SELECT {', '.join(conv)} FROM {feed} WHERE {checks}"
+    return ", ".join(conv)
+
+
+def _accepted_sql(feed: str, spec: TableSpec) -> str:
+    """DuckDB: accepted feed rows converted to the warehouse types."""
+    return f"SELECT {feed_converted_sql(spec)} FROM {feed} WHERE {feed_rules_sql(spec)}"
 
 
 STAGED_CUSTOMER_FEED_SQL = _accepted_sql("customer_feed", CUSTOMERS)
