@@ -315,3 +315,15 @@ def test_global_rank_is_partitioning_independent(spark):
     assert sorted(base.values()) == list(range(1, 500))
     ordered = sorted(rows, key=lambda r: (r[2], r[0]))
     assert [base[r[0]] for r in ordered] == list(range(1, 500))
+
+
+def test_amount_rounding_flags_ties(spark):
+    # 0.25 * 0.5 = 0.125 and 0.75 * 0.5 = 0.375 are exact binary ties at the
+    # half cent; 0.27 * 0.5 = 0.135 is not (its double lies above the tie).
+    products = _products(spark, [(1, "0.25"), (2, "0.75"), (3, "0.27")])
+    rows = [(i, D(2024, 1, 1), 7, 1, i, 1, 0.5, "Card", 1.0) for i in (1, 2, 3)]
+    got = {
+        r.transaction_id: (r.amount, r.differs)
+        for r in cleaning.amount_rounding(_tx(spark, rows), products).collect()
+    }
+    assert got == {1: (0.12, True), 2: (0.38, False), 3: (0.14, False)}
