@@ -28,7 +28,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, digest and places of the personal data in each document."""
     found = find_personal_data(_table(spark, data_dir, "documents"))
     count = {
-        f"n_{kind}": F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long")
+        f"n_{kind}": F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as bigint)")
         for kind in PATTERN_KINDS
     }
     return found.withColumns(count).select(
