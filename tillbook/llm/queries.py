@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import find_contamination
+from tillbook.llm.line_templates import drop_recurring_lines
 from tillbook.llm.packing import pack_documents
+from tillbook.llm.paragraph_dedup import repeated_passages as find_repeated_passages
 from tillbook.llm.personal_data import find_personal_data, span_list
 from tillbook.llm.quality_rules import judge_documents
 from tillbook.llm.sharding import shuffle_into_shards
+from tillbook.llm.toxicity import score_documents, train_from_tables
 from tillbook.llm.weighted_minhash import near_duplicates
 
+TOXIC_FROM = 0.7
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -39,6 +43,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recurring_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without lines of templates that recur across documents."""
+    return drop_recurring_lines(_table(spark, data_dir, "documents")).select(
+        "doc_id", "text", "n_dropped"
+    )
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of each document in a uniform shuffle, with its size and checksum."""
     text = F.coalesce("text", F.lit(""))
@@ -53,6 +64,20 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document; a third of the labels is held out of training."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = train_from_tables(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "spans",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents, with the share of each item that is covered."""
     return find_contamination(
@@ -68,3 +93,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text measures of each document and whether it passes the quality rules."""
     return judge_documents(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that repeat an earlier one exactly or nearly, with their places."""
+    return find_repeated_passages(_table(spark, data_dir, "documents"))
