@@ -17,6 +17,7 @@ from tillbook.llm.storage import stored
 LEADING_WORDS = 3
 MIN_AGREEMENT = 0.7
 MIN_SURROUNDINGS = 10
+MIN_KEPT_SHARE = 0.5
 FIELD = "<*>"
 #: Lines of one leaf are parsed in this many groups, whose templates are then joined.
 LEAF_GROUPS = 16
@@ -142,7 +143,8 @@ def drop_recurring_lines(
     """``docs`` without boilerplate lines, and ``n_dropped`` for each document.
 
     Documents without such a line are returned unchanged, and so are null and empty
-    texts. A document of boilerplate alone keeps an empty text. Repeated rows are
+    texts. So are documents that would lose more than half of their text: they are
+    copies of one another rather than texts with boilerplate. Repeated rows are
     treated alike. An input column ``n_dropped`` is replaced.
     """
     docs = docs.drop("n_dropped").withColumn("__row", F.monotonically_increasing_id())
@@ -168,9 +170,13 @@ def drop_recurring_lines(
     )
     return (
         docs.join(_sized(places), "__row", "left")
+        .withColumn("__kept", F.when(F.col("__dropped").isNotNull(), kept))
         .withColumn(
-            text_col, F.when(F.col("__dropped").isNull(), F.col(f"`{text_col}`")).otherwise(kept)
+            "__cut", F.length("__kept") >= MIN_KEPT_SHARE * F.length(F.col(f"`{text_col}`"))
         )
-        .withColumn("n_dropped", F.coalesce(F.size("__dropped"), F.lit(0)))
-        .drop("__row", "__dropped")
+        .withColumn("n_dropped", F.when(F.col("__cut"), F.size("__dropped")).otherwise(0))
+        .withColumn(
+            text_col, F.when(F.col("__cut"), F.col("__kept")).otherwise(F.col(f"`{text_col}`"))
+        )
+        .drop("__row", "__dropped", "__kept", "__cut")
     )
