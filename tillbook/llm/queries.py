@@ -12,6 +12,7 @@ from tillbook.llm.paragraph_dedup import repeated_passages as find_repeated_pass
 from tillbook.llm.personal_data import find_personal_data, span_list
 from tillbook.llm.quality_rules import judge_documents
 from tillbook.llm.sharding import shuffle_into_shards
+from tillbook.llm.suffix_dedup import remove_repeated_strings
 from tillbook.llm.toxicity import score_documents, train_from_tables
 from tillbook.llm.weighted_minhash import near_duplicates
 
@@ -98,3 +99,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that repeat an earlier one exactly or nearly, with their places."""
     return find_repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def repeated_substrings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when strings of 100 bytes that occurred earlier go."""
+    return remove_repeated_strings(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
