@@ -21,8 +21,8 @@ MIN_KEPT_SHARE = 0.5
 FIELD = "<*>"
 #: Lines of one leaf are parsed in this many groups, whose templates are then joined.
 LEAF_GROUPS = 16
-#: Rows of two longs that are sent to every executor; larger tables are joined by shuffle.
-BROADCAST_ROWS = 2_000_000
+#: Narrow rows, below 100 bytes each, that are sent to every executor; larger tables are joined by shuffle.
+BROADCAST_ROWS = 500_000
 
 
 def _lines(text: Column) -> Column:

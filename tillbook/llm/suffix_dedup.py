@@ -21,9 +21,10 @@ from tillbook.llm.words import in_chunks, mix
 MATCH_BYTES = 100
 ANCHOR_BYTES = 24
 SHARD_BYTES = 4 << 20
-#: Rows that are sent to every executor; larger tables are joined by shuffle.
+#: Row numbers that are sent to every executor, 16 MB; more are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 
+FIRST_KEY = -(1 << 63)
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -167,6 +168,7 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for row in range(batch.num_rows):
             text = (batch.column("text")[row].as_py() or "").encode()
             key, number = batch.column("key")[row].as_py(), batch.column("row")[row].as_py()
+            key = FIRST_KEY if key is None else key
             for item in batch.column("runs")[row].as_py():
                 first, last = item["run"] >> 32, item["run"] & 0xFFFFFFFF
                 context = text[first : last + MATCH_BYTES]
@@ -273,11 +275,15 @@ def remove_repeated_strings(
         digests.join(first.where("n > 1"), "digest").where(order > F.col("first")).select("row"),
         "text-copies",
     )
-    copies = _sized(copies.withColumn("is_copy", F.lit(True)))
-    firsts = rows.join(copies, "row", "left_anti")
+    if copies.count() <= BROADCAST_ROWS:
+        copies = F.broadcast(copies)
+    marked = rows.join(copies.withColumn("is_copy", F.lit(True)), "row", "left")
+    # The texts are dealt out by row once; both joins below read the same exchange.
+    dealt = marked.repartition("row")
 
     runs = (
-        firsts.select("row", "text")
+        marked.where("is_copy is null")
+        .select("row", "text")
         .mapInArrow(_find_anchors, "anchor bigint, row bigint, run bigint")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
@@ -286,9 +292,7 @@ def remove_repeated_strings(
         .agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
     )
     spans = (
-        rows.join(runs, "row")
-        .select("key", "row", "text", "runs")
-        .withColumn("key", F.coalesce("key", F.lit(-(1 << 63))))
+        dealt.join(runs, "row")
         .mapInArrow(_cut_contexts, _RUN)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
@@ -296,17 +300,11 @@ def remove_repeated_strings(
         .groupBy("row")
         .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     )
-    spans = _sized(stored(spans, "repeated-spans"))
     key = "key bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     return (
-        rows.join(copies, "row", "left")
-        .join(spans, "row", "left")
+        dealt.join(spans, "row", "left")
         .select("key", "text", "is_copy", "spans")
         .mapInArrow(_remove, key)
         .withColumnRenamed("key", key_col)
     )
 
-
-def _sized(df: DataFrame) -> DataFrame:
-    """Mark a written table for broadcast if it is known to be small."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
