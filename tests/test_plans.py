@@ -81,16 +81,16 @@ def test_rank_spreads_a_value_held_by_a_third_of_rows(spark):
     assert max(sizes) < 2 * n / len(sizes)
 
 
-def test_price_list_broadcast_only_below_its_bound(spark):
-    from tillbook.operators.joins import broadcast_if_small
+def test_price_list_is_broadcast_by_size_alone(spark):
+    from tillbook.plans.cleaning import clean_transactions
     from tillbook.tables import Tables
 
     t = Tables(spark, data_dir("sf0.001"))
-    small = t.txns.join(broadcast_if_small(t.products, t.products), "product_id")
-    large = t.txns.join(broadcast_if_small(t.products, t.products, max_rows=1), "product_id")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
-        assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in large._jdf.queryExecution().executedPlan().toString()
+        for threshold, expected in (("64m", True), ("-1", False)):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            plan = clean_transactions(t.txns, t.products)._jdf.queryExecution().executedPlan()
+            assert ("BroadcastHashJoin" in plan.toString()) == expected
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

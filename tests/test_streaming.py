@@ -92,11 +92,11 @@ def test_streams_match_batch_across_restart(spark, scratch_dir):
 def test_low_stock_alerts_stream(spark, scratch_dir):
     t = Tables(spark, data_dir("sf0.001"))
     out = os.path.join(scratch_dir, "alerts")
-    q = S.start_low_stock_alerts(S.inventory_arrivals(spark, data_dir("sf0.001"), "inventory.parquet"), t.products, out)
+    q = S.start_low_stock_alerts(S.inventory_arrivals(spark, f"{data_dir('sf0.001')}/inventory.parquet"), t.products, out)
     S.run_to_end(q)
     # A restart with nothing new adds nothing.
     S.run_to_end(
-        S.start_low_stock_alerts(S.inventory_arrivals(spark, data_dir("sf0.001"), "inventory.parquet"), t.products, out)
+        S.start_low_stock_alerts(S.inventory_arrivals(spark, f"{data_dir('sf0.001')}/inventory.parquet"), t.products, out)
     )
     assert_same_rows(
         _rows(spark.read.parquet(f"{out}/alerts")), _rows(reports.low_stock(t.inventory, t.products)), "alerts"
@@ -169,3 +169,31 @@ def test_customer_feed_stream_merges_each_file(spark, scratch_dir):
         ("3", "Cy", "", "", "", "", "", "", ""),
     ]
     assert land_and_run("2", second) == {1: "Ann", 2: "Bob", 3: "Cy"}
+
+
+def test_streams_read_single_files_and_folders_of_parts(spark, scratch_dir):
+    from tillbook import queries
+
+    source = data_dir("sf0.001")
+    for name in ("txns", "products"):
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    want = sorted(map(tuple, queries.revenue_by_month(spark, source).collect()), key=str)
+    assert want
+    for folder in (source, scratch_dir):
+        got = queries.revenue_by_month_stream(spark, folder).collect()
+        assert sorted(map(tuple, got), key=str) == want
+
+
+def test_daily_revenue_is_the_same_in_every_time_zone(spark, scratch_dir):
+    results = []
+    source = f"{data_dir('sf0.001')}/txns.parquet"
+    for i, zone in enumerate(("UTC", "America/New_York")):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            S.run_to_end(S.start_daily_revenue(S.txns_arrivals(spark, source), f"{scratch_dir}/{i}"))
+            rows = spark.read.parquet(f"{scratch_dir}/{i}/daily").collect()
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        results.append(sorted((r.day, r.revenue) for r in rows))
+    assert results[0] and results[0] == results[1]

@@ -135,7 +135,8 @@ def test_load_is_repeatable_and_restartable(spark, scratch_dir):
 
     two = W.Warehouse(spark, os.path.join(scratch_dir, "wh2"))
     W.seed_dimensions(two, t.customers, t.products, t.stores)
-    W.load_warehouse(two, feeds, txns, inv, steps=3)
+    with pytest.raises(LoadError, match="appears"):  # stops after the dimensions
+        W.load_warehouse(two, feeds, txns.unionAll(txns), inv)
     assert W.load_warehouse(two, feeds, txns, inv).counts == first
     for name in W.TABLE_ORDER:
         a = sorted(tuple(r) for r in one.table(name).collect())
@@ -277,3 +278,30 @@ def test_roundtrips_replace_earlier_output(spark, scratch_dir):
     first = sorted(tuple(r) for r in jobs.csv_roundtrip(t.txns, t.products, out).collect())
     second = sorted(tuple(r) for r in jobs.csv_roundtrip(t.txns, t.products, out).collect())
     assert first == second and len(first) > 0
+
+
+def test_refused_feed_leaves_a_report_and_the_old_table(spark, scratch_dir):
+    from tillbook.sources.versions import VersionedDataset
+
+    wh = _wh(spark, scratch_dir)
+    wh.create()
+    # Made-up feed: one good row and two whose ages end in a line break.
+    row = ("1", "Ann", "F", "30", "C", "S", "North", "2020-01-01", "Consumer\r")
+    bad = [("2", *row[1:3], "35\n", *row[4:]), ("3", *row[1:3], "35\r", *row[4:])]
+    with pytest.raises(LoadError, match="2 rejected"):
+        W.merge_feed(wh, "customer_feed", _feed(spark, [row, *bad]), max_errors=1)
+    assert wh.table("customers").count() == 0
+    rejects = VersionedDataset(spark, f"{wh.root}/_reports/rejects_customer_feed").read()
+    assert sorted(r.customer_id for r in rejects.collect()) == ["2", "3"]
+    assert W.merge_feed(wh, "customer_feed", _feed(spark, [row]))[0] == 1
+    assert wh.table("customers").first().segment == "Consumer"
+
+
+def test_feed_files_with_another_column_order_are_refused(spark, scratch_dir):
+    from tillbook.sources.files import read_feed_csv
+
+    for i, text in enumerate(("id,city\n1,Oslo\n", "city,id\nRome,2\n")):
+        with open(os.path.join(scratch_dir, f"{i}.csv"), "w") as f:
+            f.write(text)
+    with pytest.raises(Exception, match="header"):
+        read_feed_csv(spark, scratch_dir, spark.createDataFrame([], "id long, city string").schema).collect()

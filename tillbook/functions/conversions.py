@@ -27,12 +27,12 @@ from pyspark.sql import types as T
 
 from tillbook.tables import TableSpec
 
-_INT_RE = r"^[+-]?[0-9]+$"
-_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INT_RE = r"\A[+-]?[0-9]+\z"
+_DATE_RE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _decimal_re(int_digits: int) -> str:
-    return rf"^[+-]?([0-9]{{1,{int_digits}}}(\.[0-9]{{0,2}})?|\.[0-9]{{1,2}})$"
+    return rf"\A[+-]?([0-9]{{1,{int_digits}}}(\.[0-9]{{0,2}})?|\.[0-9]{{1,2}})\z"
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ def field_rules(spec: TableSpec) -> list[FieldRule]:
 
 def field_text(raw: Column, is_last: bool) -> Column:
     """The field as the rules see it: the last field loses a trailing CR."""
-    return F.regexp_replace(raw, "\r$", "") if is_last else raw
+    return F.regexp_replace(raw, r"\r\z", "") if is_last else raw
 
 
 def is_blank(text: Column) -> Column:

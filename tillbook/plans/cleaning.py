@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from tillbook.functions.dates import month_start
 from tillbook.functions.money import cents, cents_to_double, sum_cents
-from tillbook.operators.joins import broadcast_if_small
 from tillbook.functions.rounding import cents_half_away, cents_half_even
 
 CLEAN_COLUMNS = [
@@ -102,7 +101,7 @@ def repriced_amount(unit_price: str = "unit_price") -> F.Column:
 def clean_transactions(txns: DataFrame, products: DataFrame) -> DataFrame:
     """Drop invalid sales and reprice the rest at the current list price."""
     feed = sales_feed(valid_sales(txns))
-    joined = feed.join(broadcast_if_small(price_list(products), products), "product_id", "left")
+    joined = feed.join(price_list(products), "product_id", "left")
     amount = cents_half_even(repriced_amount())
     return joined.select(
         *[c for c in CLEAN_COLUMNS[:9]],
@@ -116,7 +115,7 @@ def amount_rounding(txns: DataFrame, products: DataFrame) -> DataFrame:
     """The repricing rule on its own: the raw product, the rounded amount and
     whether rounding ties away from zero would have given another amount."""
     feed = sales_feed(valid_sales(txns))
-    joined = feed.join(broadcast_if_small(price_list(products), products), "product_id", "inner").filter(
+    joined = feed.join(price_list(products), "product_id", "inner").filter(
         F.col("unit_price").isNotNull()
     )
     x = repriced_amount()
@@ -178,7 +177,7 @@ def revenue_reconciliation(txns: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("_ok", F.coalesce(valid_sale(), F.lit(False)))
     )
     priced = feed.join(
-        broadcast_if_small(price_list(products), products), "product_id", "left"
+        price_list(products), "product_id", "left"
     ).withColumn(
         "_amount",
         cents(F.when(F.col("_ok"), cents_half_even(repriced_amount()))),

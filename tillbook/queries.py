@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import ranking
-from tillbook.plans import approx, checks, cleaning, forecasting, jobs, reports, rfm
+from tillbook.plans import approx, checks, cleaning, forecasting, jobs, reports, rfm, warehouse
 from tillbook.session import checkpoint_root, scratch_dir
-from tillbook.streaming import sales as streaming
-from tillbook.sources.files import stage
+from tillbook.sources.files import LoadError, stage
 from tillbook.sources.versions import VersionedDataset
+from tillbook.streaming import feeds
+from tillbook.streaming import sales as streaming
 from tillbook.tables import CUSTOMERS, Tables
 
 # ---------------------------------------------------------------- reports
@@ -337,7 +338,7 @@ def _stream_dir(spark: SparkSession, name: str) -> str:
 def txns_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales ingested as a stream: one row per id, required columns present."""
     out = _stream_dir(spark, "ingest")
-    for query in streaming.start_ingest(streaming.txns_arrivals(spark, data_dir, "txns.parquet"), out):
+    for query in streaming.start_ingest(streaming.txns_arrivals(spark, f"{data_dir}/txns.parquet"), out):
         streaming.run_to_end(query)
     return spark.read.parquet(f"{out}/fact")
 
@@ -347,7 +348,7 @@ def clean_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _stream_dir(spark, "clean")
     t = Tables(spark, data_dir)
     streaming.run_to_end(
-        streaming.start_clean(streaming.txns_arrivals(spark, data_dir, "txns.parquet"), t.products, out)
+        streaming.start_clean(streaming.txns_arrivals(spark, f"{data_dir}/txns.parquet"), t.products, out)
     )
     return spark.read.parquet(f"{out}/clean")
 
@@ -356,7 +357,7 @@ def revenue_by_month_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded revenue per month kept current as sales arrive."""
     out = _stream_dir(spark, "revenue")
     streaming.run_to_end(
-        streaming.start_revenue_by_month(streaming.txns_arrivals(spark, data_dir, "txns.parquet"), out)
+        streaming.start_revenue_by_month(streaming.txns_arrivals(spark, f"{data_dir}/txns.parquet"), out)
     )
     return streaming.revenue_by_month_result(spark, out)
 
@@ -367,7 +368,7 @@ def monthly_kpis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     streaming.run_to_end(
         streaming.start_monthly_kpis(
-            streaming.txns_arrivals(spark, data_dir, "txns.parquet"), t.products, out
+            streaming.txns_arrivals(spark, f"{data_dir}/txns.parquet"), t.products, out
         )
     )
     return streaming.monthly_kpis_result(spark, out)
@@ -378,7 +379,7 @@ def store_performance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _stream_dir(spark, "stores")
     t = Tables(spark, data_dir)
     streaming.run_to_end(
-        streaming.start_store_performance(streaming.txns_arrivals(spark, data_dir, "txns.parquet"), out)
+        streaming.start_store_performance(streaming.txns_arrivals(spark, f"{data_dir}/txns.parquet"), out)
     )
     return streaming.store_performance_result(spark, out, t.stores)
 
@@ -389,7 +390,7 @@ def rfm_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     streaming.run_to_end(
         streaming.start_rfm_metrics(
-            streaming.txns_arrivals(spark, data_dir, "txns.parquet"), t.products, out
+            streaming.txns_arrivals(spark, f"{data_dir}/txns.parquet"), t.products, out
         )
     )
     return streaming.rfm_metrics_result(spark, out)
@@ -402,7 +403,7 @@ def rfm_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = VersionedDataset(spark, f"{out}/scores")
     streaming.run_to_end(
         streaming.start_rfm_scores(
-            streaming.txns_arrivals(spark, data_dir, "txns.parquet"), t.products, out, scores.publish
+            streaming.txns_arrivals(spark, f"{data_dir}/txns.parquet"), t.products, out, scores.publish
         )
     )
     latest = scores.read()
@@ -417,7 +418,7 @@ def low_stock_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     streaming.run_to_end(
         streaming.start_low_stock_alerts(
-            streaming.inventory_arrivals(spark, data_dir, "inventory.parquet"), t.products, out
+            streaming.inventory_arrivals(spark, f"{data_dir}/inventory.parquet"), t.products, out
         )
     )
     return spark.read.parquet(f"{out}/alerts")
@@ -427,7 +428,7 @@ def daily_revenue_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily recorded revenue, each day final after a three-day lateness allowance."""
     out = _stream_dir(spark, "daily")
     streaming.run_to_end(
-        streaming.start_daily_revenue(streaming.txns_arrivals(spark, data_dir, "txns.parquet"), out)
+        streaming.start_daily_revenue(streaming.txns_arrivals(spark, f"{data_dir}/txns.parquet"), out)
     )
     return spark.read.parquet(f"{out}/daily").orderBy("day")
 
@@ -435,3 +436,90 @@ def daily_revenue_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory snapshots whose stock measures do not balance."""
     return checks.inventory_balance(Tables(spark, data_dir))
+
+
+# -------------------------------------------------------------- warehouse
+
+
+def _warehouse(spark: SparkSession, data_dir: str) -> tuple[warehouse.Warehouse, Tables]:
+    """A new warehouse with the given dimensions and empty facts."""
+    t = Tables(spark, data_dir)
+    wh = warehouse.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    warehouse.seed_dimensions(wh, t.customers, t.products, t.stores)
+    wh.create()
+    return wh, t
+
+
+def _merged(spark: SparkSession, data_dir: str, feed: str, table: str) -> DataFrame:
+    wh, t = _warehouse(spark, data_dir)
+    warehouse.merge_feed(wh, feed, getattr(t, feed))
+    return wh.table(table)
+
+
+def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers after merging the customer feed; refused on empty or repeated ids."""
+    return _merged(spark, data_dir, "customer_feed", "customers")
+
+
+def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products after merging the product feed; refused on empty or repeated ids."""
+    return _merged(spark, data_dir, "product_feed", "products")
+
+
+def upsert_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores after merging the store feed; refused on empty or repeated ids."""
+    return _merged(spark, data_dir, "store_feed", "stores")
+
+
+def reload_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact after a full reload; refused on repeated ids or missing columns."""
+    wh, t = _warehouse(spark, data_dir)
+    warehouse.reload(wh, "transactions", t.txns)
+    return wh.table("transactions")
+
+
+def reload_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventory fact after a full reload; refused on repeated snapshots."""
+    wh, t = _warehouse(spark, data_dir)
+    warehouse.reload(wh, "inventory", t.inventory)
+    return wh.table("inventory")
+
+
+def _load(wh: warehouse.Warehouse, t: Tables) -> DataFrame:
+    raw = {feed: getattr(t, feed) for feed, _ in warehouse.FEED_ORDER}
+    return warehouse.load_warehouse(wh, raw, t.txns, t.inventory).as_frame(wh.spark)
+
+
+def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts after the whole load; the first refused step stops it."""
+    return _load(*_warehouse(spark, data_dir))
+
+
+def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load run again after one that stopped part-way through."""
+    wh, t = _warehouse(spark, data_dir)
+    try:
+        _load(wh, t)
+    except LoadError as stopped:
+        print(f"load stopped, running it again: {stopped}")
+    return _load(wh, t)
+
+
+def warehouse_scan_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the newest complete tables, read in a new session after a load."""
+    wh, t = _warehouse(spark, data_dir)
+    try:
+        _load(wh, t)
+    except LoadError as refused:
+        print(f"load refused, the tables published before it remain: {refused}")
+    return warehouse.Warehouse(spark.newSession(), wh.root).row_counts()
+
+
+def customer_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers after the stream has merged every arriving feed file."""
+    wh, _ = _warehouse(spark, data_dir)
+    arrivals = feeds.customer_feed_arrivals(spark, f"{data_dir}/customer_feed.parquet")
+    streaming.run_to_end(
+        feeds.start_customer_upserts(arrivals, wh, f"{wh.root}/_checkpoints/customer_feed")
+    )
+    return wh.table("customers")

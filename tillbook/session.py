@@ -34,6 +34,8 @@ def build_session(
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # A join side is sent to every executor only below this size in bytes.
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
         "spark.sql.session.timeZone": "UTC",
         # Rankings checkpoint their sorted rows; let Spark remove those files
         # once the checkpointed data is no longer referenced.

@@ -31,33 +31,39 @@ class LoadError(RuntimeError):
     """A load step refused its input; nothing was published."""
 
 
-def _csv_reader(spark: SparkSession):
+def _csv_reader(spark: SparkSession, line_breaks: bool = True):
+    """``line_breaks`` allows them within quotes, at the price of one task per file."""
     return (
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("mode", "PERMISSIVE")
     )
 
 
+def split_rows(feed: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Raw text rows as ``(accepted, rejected)``: typed, and as they came."""
+    conv = convert_feed(feed, spec)
+    ok = row_ok(spec)
+    raw = [F.col(f"_raw_{c}").alias(c) for c in spec.columns]
+    return conv.filter(ok).select(*spec.columns), conv.filter(~ok).select(*raw)
+
+
 def stage(
     feed: DataFrame, spec: TableSpec, max_errors: int = DEFAULT_MAX_ERRORS
 ) -> tuple[DataFrame, DataFrame]:
     """Convert raw text rows to the types of ``spec``: ``(accepted, rejected)``.
 
     Raises :class:`LoadError` when more than ``max_errors`` rows are
-    rejected. The reject count is one aggregate over the converted rows.
+    rejected.
     """
-    conv = convert_feed(feed, spec)
-    ok = row_ok(spec)
-    rejected = conv.filter(~ok).select(*[F.col(f"_raw_{c}").alias(c) for c in spec.columns])
-    bad = conv.agg(F.count_if(~ok).alias("n")).first()["n"]
+    accepted, rejected = split_rows(feed, spec)
+    bad = rejected.count()
     if bad > max_errors:
         raise LoadError(
             f"{spec.name}: {bad} rejected rows exceed the limit of {max_errors}; nothing staged"
         )
-    accepted = conv.filter(ok).select(*spec.columns)
     return accepted, rejected
 
 
@@ -71,22 +77,30 @@ def read_typed_csv(
     """Bulk-load a headed CSV by column position: ``(accepted, rejected)`` lines.
 
     ``enforce_widths=False`` converts types only (the fact loads), leaving
-    text widths to the load checks.
+    text widths to the load checks. Facts hold no line breaks within fields, so
+    a large file is read by many tasks.
     """
     if not enforce_widths:
         spec = replace(spec, widths={})
-    return stage(read_text_csv(spark, path, spec.columns), spec, max_errors)
+    lines = read_text_csv(spark, path, spec.columns, line_breaks=enforce_widths)
+    return stage(lines, spec, max_errors)
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_text_csv(
+    spark: SparkSession, path: str, columns: list[str], line_breaks: bool = True
+) -> DataFrame:
     """A headed CSV as text fields bound by position to ``columns``."""
     text = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return _csv_reader(spark).option("enforceSchema", True).schema(text).csv(path)
+    return _csv_reader(spark, line_breaks).option("enforceSchema", True).schema(text).csv(path)
 
 
 def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load a headed CSV by header name into ``schema``; missing tokens become NULL."""
-    raw = _csv_reader(spark).csv(path)
+    """Load headed CSV files by header name into ``schema``; missing tokens become NULL.
+
+    All files must have the same header: one with other names or another order fails.
+    """
+    header = _csv_reader(spark, line_breaks=False).csv(path).schema
+    raw = _csv_reader(spark, line_breaks=False).option("enforceSchema", False).schema(header).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")

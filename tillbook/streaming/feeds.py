@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.plans import warehouse as W
-from tillbook.sources.files import DEFAULT_MAX_ERRORS, stage
+from tillbook.sources.files import DEFAULT_MAX_ERRORS
 from tillbook.tables import CUSTOMERS
 from tillbook.streaming.sales import read_arrivals, unique_name
 
 FEED_SCHEMA = ", ".join(f"{c} string" for c in CUSTOMERS.columns)
 
 
-def customer_feed_arrivals(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
-    return read_arrivals(spark, folder, FEED_SCHEMA, file_glob)
+def customer_feed_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed files one by one: each is merged on its own, in order of arrival."""
+    return read_arrivals(spark, folder, FEED_SCHEMA, max_files_per_trigger=1)
 
 
 def start_customer_upserts(
@@ -28,8 +29,7 @@ def start_customer_upserts(
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        accepted, _ = stage(batch, CUSTOMERS, max_errors)
-        W.upsert(wh, "customers", accepted)
+        W.merge_feed(wh, "customer_feed", batch, max_errors)
 
     return (
         stream.writeStream.foreachBatch(merge)

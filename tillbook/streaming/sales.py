@@ -39,26 +39,28 @@ def read_arrivals(
     spark: SparkSession,
     folder: str,
     schema,
-    file_glob: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     recursive: bool = False,
 ) -> DataFrame:
     """A stream of the Parquet files arriving in ``folder`` (and its
-    sub-folders when ``recursive``), oldest first."""
-    r = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
+    sub-folders when ``recursive``), oldest first. ``folder`` can also be a table
+    that is one file. Each run takes all new files as one batch, unless
+    ``max_files_per_trigger`` cuts it."""
+    r = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     if recursive:
         r = r.option("recursiveFileLookup", True)
-    return r.parquet(folder)
+    # As a pattern that only this path matches, a single file is accepted too.
+    return r.parquet(f"{folder[:-1]}[{folder[-1]}]")
 
 
-def txns_arrivals(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
-    return read_arrivals(spark, folder, TRANSACTIONS.schema, file_glob)
+def txns_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return read_arrivals(spark, folder, TRANSACTIONS.schema)
 
 
-def inventory_arrivals(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
-    return read_arrivals(spark, folder, INVENTORY.schema, file_glob)
+def inventory_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return read_arrivals(spark, folder, INVENTORY.schema)
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -374,12 +376,14 @@ def start_daily_revenue(stream: DataFrame, out_dir: str, lateness: str = "3 days
     """
     daily = (
         stream.filter(F.col("transaction_date").isNotNull())
-        .withColumn("event_time", F.col("transaction_date").cast("timestamp"))
+        # Midnight UTC of the event day, whatever the session's time zone, since
+        # daily windows begin there.
+        .withColumn("event_time", F.timestamp_seconds(F.unix_date("transaction_date") * 86400))
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 day").alias("day"))
         .agg(sum_cents("gross_amount").alias("cents"), F.count(F.lit(1)).alias("rows"))
         .select(
-            F.to_date(F.col("day.start")).alias("day"),
+            F.date_from_unix_date((F.unix_seconds("day.start") / 86400).cast("int")).alias("day"),
             cents_to_decimal("cents").alias("revenue"),
             "rows",
         )
