@@ -86,19 +86,33 @@ def link_similar(
     wanted = stored(
         texts.join(ids, "id").groupBy("id").agg(F.first("text").alias("text")), "candidate-texts"
     )
-    pairs = stored(
+    new = stored(
         shared.where("id <> head")
-        .select(F.col("head").alias("a"), F.col("id").alias("b"))
+        .select(
+            F.col("head").alias("a"),
+            F.col("id").alias("b"),
+            F.col("head").alias("a_root"),
+            F.col("id").alias("b_root"),
+        )
         .distinct(),
         "compared-pairs",
     )
-    links = stored(_verified(pairs, wanted, similar), "links")
+    pairs = new.select("a", "b")
+    classes = wanted.select("id", F.col("id").alias("root"))
     leaders = 1
     while True:
-        classes = connected_components(links)
-        placed = shared.join(classes, "id", "left").select(
-            "bucket", "id", F.coalesce("root", "id").alias("root")
+        # Links join whole classes, so each round only handles what it adds.
+        links = stored(_verified(new, wanted, similar), "links")
+        joined = connected_components(links).select(
+            F.col("id").alias("root"), F.col("root").alias("next")
+        )
+        classes = stored(
+            classes.join(joined, "root", "left").select(
+                "id", F.coalesce("next", "root").alias("root")
+            ),
+            "classes",
         )
+        placed = shared.join(classes, "id").select("bucket", "id", "root")
         spread = (
             placed.groupBy("bucket")
             .agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size"))
@@ -114,27 +128,32 @@ def link_similar(
         first = open_buckets.where(chance * F.col("size") < leaders).select(
             "bucket", F.col("id").alias("leader"), F.col("root").alias("leader_root")
         )
-        new = (
+        in_order = F.col("id") < F.col("leader")
+        new = stored(
             open_buckets.join(first, "bucket")
             .where("root <> leader_root")
-            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+            .select(
+                F.least("id", "leader").alias("a"),
+                F.greatest("id", "leader").alias("b"),
+                F.when(in_order, F.col("root")).otherwise(F.col("leader_root")).alias("a_root"),
+                F.when(in_order, F.col("leader_root")).otherwise(F.col("root")).alias("b_root"),
+            )
             .distinct()
-            .join(pairs, ["a", "b"], "left_anti")
+            .join(pairs, ["a", "b"], "left_anti"),
+            "compared-pairs",
         )
-        new = stored(new, "compared-pairs")
-        links = stored(links.unionAll(_verified(new, wanted, similar)), "links")
-        pairs = pairs.unionAll(new)
+        pairs = pairs.unionAll(new.select("a", "b"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similar: Callable) -> DataFrame:
-    """The pairs whose texts are similar."""
+    """Links (``a``, ``b``) between the classes of the pairs whose texts are similar."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = similar(batch.column("a_text"), batch.column("b_text"))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            roots = batch.select(["a_root", "b_root"]).rename_columns(["a", "b"])
+            yield roots.filter(pa.array(keep, pa.bool_()))
 
     a, b = (texts.select(F.col("id").alias(c), F.col("text").alias(f"{c}_text")) for c in "ab")
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "a_text", "b_text").mapInArrow(
-        check, "a bigint, b bigint"
-    )
+    both = pairs.join(b, "b").join(a, "a").select("a_root", "b_root", "a_text", "b_text")
+    return both.mapInArrow(check, "a bigint, b bigint")
