@@ -19,6 +19,7 @@ MIN_AGREEMENT = 0.7
 MIN_SURROUNDINGS = 10
 MIN_KEPT_SHARE = 0.5
 FIELD = "<*>"
+WORD_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
 #: Lines of one leaf are parsed in this many groups, whose templates are then joined.
 LEAF_GROUPS = 16
 #: Narrow rows, below 100 bytes each, that are sent to every executor; larger tables are joined by shuffle.
@@ -30,17 +31,23 @@ def _lines(text: Column) -> Column:
 
     Words with a digit are variable fields from the start.
     """
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    opening = lambda x: F.substring_index(F.coalesce(x, F.lit("")), " ", 2)
-    return F.transform(
-        lines,
-        lambda line, i: F.struct(
-            F.trim(F.regexp_replace(line, r"\S*[0-9]\S*", FIELD)).alias("masked"),
-            F.xxhash64(opening(F.get(lines, i - 1)), opening(F.get(lines, i + 1))).alias(
-                "surrounding"
+
+    def opening(line: Column) -> Column:
+        return F.substring_index(F.coalesce(line, F.lit("")), " ", 2)
+
+    def described(lines: Column) -> Column:
+        return F.transform(
+            lines,
+            lambda line, i: F.struct(
+                F.trim(F.regexp_replace(line, WORD_WITH_DIGIT, FIELD)).alias("masked"),
+                F.xxhash64(opening(F.get(lines, i - 1)), opening(F.get(lines, i + 1))).alias(
+                    "surrounding"
+                ),
             ),
-        ),
-    )
+        )
+
+    # As a lambda's argument the split text is computed once, not again for each line.
+    return F.transform(F.array(F.split(F.coalesce(text, F.lit("")), "\n")), described)[0]
 
 
 def parse_templates(lines: list[str], min_agreement: float = MIN_AGREEMENT) -> list[str]:
