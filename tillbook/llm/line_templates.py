@@ -88,22 +88,24 @@ def _sized(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def recurring_lines(
-    docs: DataFrame, text_col: str = "text", min_surroundings: int = MIN_SURROUNDINGS
-) -> DataFrame:
-    """``line_id`` and ``template`` of all masked lines that are boilerplate.
+def masked_lines(docs: DataFrame, row_col: str, text_col: str = "text") -> DataFrame:
+    """Every line with a word: its place, masked form, surroundings and leaf of the tree."""
+    words = F.split("masked", r"\s+")
+    return (
+        docs.select(row_col, F.posexplode(_lines(F.col(f"`{text_col}`"))).alias("at", "x"))
+        .select(row_col, "at", "x.masked", "x.surrounding")
+        .where("masked <> ''")
+        .withColumn("leaf", F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS)))
+    )
+
+
+def recurring_lines(lines: DataFrame, min_surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
+    """``line_id`` and ``template`` of all ``masked_lines`` that are boilerplate.
 
     A template counts once for each pair of neighbouring lines that it stands
     between. Boilerplate stands in a new place in every document, whereas the lines
     of copied documents keep their neighbours, so copies lose no text here.
     """
-    words = F.split("masked", r"\s+")
-    lines = (
-        docs.select(F.explode(_lines(F.col(f"`{text_col}`"))).alias("x"))
-        .select("x.masked", "x.surrounding")
-        .where("masked <> ''")
-        .withColumn("leaf", F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS)))
-    )
     leaves = stored(
         lines.select("leaf", "surrounding")
         .distinct()
@@ -155,14 +157,13 @@ def drop_recurring_lines(
     treated alike. An input column ``n_dropped`` is replaced.
     """
     docs = docs.drop("n_dropped").withColumn("__row", F.monotonically_increasing_id())
+    lines = stored(masked_lines(docs, "__row", text_col), "masked-lines")
     dropped = stored(
-        recurring_lines(docs, text_col, min_surroundings).select("line_id").distinct(),
+        recurring_lines(lines, min_surroundings).select("line_id").distinct(),
         "dropped-lines",
     )
     places = (
-        docs.select("__row", F.posexplode(_lines(F.col(f"`{text_col}`"))).alias("at", "x"))
-        .where("x.masked <> ''")
-        .select("__row", "at", F.xxhash64("x.masked").alias("line_id"))
+        lines.select("__row", "at", F.xxhash64("masked").alias("line_id"))
         .join(_sized(dropped), "line_id")
         .groupBy("__row")
         .agg(F.collect_set("at").alias("__dropped"))
