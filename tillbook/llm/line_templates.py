@@ -9,7 +9,7 @@ surroundings are removed from all documents.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.storage import stored
@@ -18,6 +18,10 @@ LEADING_WORDS = 3
 MIN_AGREEMENT = 0.7
 MIN_SURROUNDINGS = 10
 MIN_KEPT_SHARE = 0.5
+#: Documents with less text of their own than this are near copies of others.
+MIN_OWN_SHARE = 0.2
+#: A line is known again by this many words at its beginning or its end.
+END_WORDS = 8
 FIELD = "<*>"
 WORD_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
 #: Lines of one leaf are parsed in this many groups, whose templates are then joined.
@@ -27,22 +31,17 @@ BROADCAST_ROWS = 500_000
 
 
 def _lines(text: Column) -> Column:
-    """Each line with its masked form and a hash of how its neighbours begin.
+    """Each line with its masked form and a hash of how it begins.
 
     Words with a digit are variable fields from the start.
     """
 
-    def opening(line: Column) -> Column:
-        return F.substring_index(F.coalesce(line, F.lit("")), " ", 2)
-
     def described(lines: Column) -> Column:
         return F.transform(
             lines,
-            lambda line, i: F.struct(
+            lambda line: F.struct(
                 F.trim(F.regexp_replace(line, WORD_WITH_DIGIT, FIELD)).alias("masked"),
-                F.xxhash64(opening(F.get(lines, i - 1)), opening(F.get(lines, i + 1))).alias(
-                    "surrounding"
-                ),
+                F.xxhash64(F.substring_index(line, " ", 2)).alias("opening"),
             ),
         )
 
@@ -89,23 +88,73 @@ def _sized(df: DataFrame) -> DataFrame:
 
 
 def masked_lines(docs: DataFrame, row_col: str, text_col: str = "text") -> DataFrame:
-    """Every line with a word: its place, masked form, surroundings and leaf of the tree."""
+    """Every line with a word: its place, masked form, opening and leaf of the tree."""
     words = F.split("masked", r"\s+")
     return (
         docs.select(row_col, F.posexplode(_lines(F.col(f"`{text_col}`"))).alias("at", "x"))
-        .select(row_col, "at", "x.masked", "x.surrounding")
+        .select(F.col(row_col).alias("row"), "at", "x.masked", "x.opening")
         .where("masked <> ''")
         .withColumn("leaf", F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS)))
     )
 
 
+def with_surroundings(lines: DataFrame, min_surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
+    """``leaf``, ``line`` and ``surrounding`` of all ``masked_lines``.
+
+    The lines of a fixed block always have the same neighbours. So a line's
+    surroundings are the nearest lines above and below that are the document's own,
+    that is, whose beginning and end are both rare. Near copies would differ in
+    them by their edits; a document with hardly any text of its own therefore counts
+    by the recurring lines next to the line alone.
+    """
+    ends = [F.xxhash64(F.substring_index("masked", " ", n)) for n in (END_WORDS, -END_WORDS)]
+    known = stored(
+        lines.select(F.explode(F.array_distinct(F.array(*ends))).alias("words"))
+        .groupBy("words")
+        .count()
+        .where(F.col("count") >= min_surroundings)
+        .select("words"),
+        "recurring-line-ends",
+    )
+    parts = lines.select(
+        "row", "at", "leaf", F.col("masked").alias("line"), "opening",
+        ends[0].alias("head"), ends[1].alias("tail"),
+    )
+    for end in ("head", "tail"):
+        found = known.select(F.col("words").alias(end), F.lit(True).alias(f"{end}_known"))
+        parts = parts.join(_sized(found), end, "left")
+    own = F.col("head_known").isNull() & F.col("tail_known").isNull()
+    in_row = Window.partitionBy("row")
+    size = F.length("line")
+    placed = (
+        parts.withColumn("own", F.when(own, F.col("opening")))
+        .withColumn("common", F.when(F.col("head_known"), F.col("head")).otherwise(0))
+        .withColumn("own_share", F.sum(F.when(own, size).otherwise(0)).over(in_row) / F.sum(size).over(in_row))
+    )
+    near = [F.expr(f"{f}(common, 1, 0L) over (partition by row order by at)") for f in ("lag", "lead")]
+    far = [
+        F.expr(f"coalesce({f}(own) ignore nulls over (partition by row order by at), 0L)")
+        for f in ("lag", "lead")
+    ]
+    return (
+        placed.withColumns(dict(zip(("above", "below", "own_above", "own_below"), near + far, strict=True)))
+        .withColumn(
+            "surrounding",
+            F.when(F.col("own_share") >= MIN_OWN_SHARE, F.xxhash64("own_above", "own_below"))
+            .otherwise(F.xxhash64("above", "below")),
+        )
+        .select("leaf", "line", "surrounding")
+    )
+
+
 def recurring_lines(lines: DataFrame, min_surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
     """``line_id`` and ``template`` of all ``masked_lines`` that are boilerplate.
 
-    A template counts once for each pair of neighbouring lines that it stands
-    between. Boilerplate stands in a new place in every document, whereas the lines
-    of copied documents keep their neighbours, so copies lose no text here.
+    A template counts once for each of its different surroundings. Boilerplate
+    stands in a new place in every document, whereas the lines of copied documents
+    keep their surroundings, so copies lose no text here.
     """
+    lines = stored(with_surroundings(lines, min_surroundings).distinct(), "line-surroundings")
     leaves = stored(
         lines.select("leaf", "surrounding")
         .distinct()
@@ -117,8 +166,7 @@ def recurring_lines(lines: DataFrame, min_surroundings: int = MIN_SURROUNDINGS)
     )
     seen = stored(
         lines.join(_sized(leaves), "leaf")
-        .select("leaf", F.col("masked").alias("line"), "surrounding")
-        .distinct(),
+        .select("leaf", "line", "surrounding"),
         "recurring-lines",
     )
     # Each leaf is parsed in groups first, so a leaf with a great part of all lines
@@ -163,7 +211,7 @@ def drop_recurring_lines(
         "dropped-lines",
     )
     places = (
-        lines.select("__row", "at", F.xxhash64("masked").alias("line_id"))
+        lines.select(F.col("row").alias("__row"), "at", F.xxhash64("masked").alias("line_id"))
         .join(_sized(dropped), "line_id")
         .groupBy("__row")
         .agg(F.collect_set("at").alias("__dropped"))
