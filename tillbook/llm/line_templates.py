@@ -17,7 +17,6 @@ from tillbook.llm.storage import stored
 LEADING_WORDS = 3
 MIN_AGREEMENT = 0.7
 MIN_SURROUNDINGS = 10
-MIN_KEPT_SHARE = 0.5
 #: Documents with less text of their own than this are near copies of others.
 MIN_OWN_SHARE = 0.2
 #: A line is known again by this many words at its beginning or its end.
@@ -200,9 +199,7 @@ def drop_recurring_lines(
     """``docs`` without boilerplate lines, and ``n_dropped`` for each document.
 
     Documents without such a line are returned unchanged, and so are null and empty
-    texts. So are documents that would lose more than half of their text: they are
-    copies of one another rather than texts with boilerplate. Repeated rows are
-    treated alike. An input column ``n_dropped`` is replaced.
+    texts. Repeated rows are treated alike. An input column ``n_dropped`` is replaced.
     """
     docs = docs.drop("n_dropped").withColumn("__row", F.monotonically_increasing_id())
     lines = stored(masked_lines(docs, "__row", text_col), "masked-lines")
@@ -226,13 +223,9 @@ def drop_recurring_lines(
     )
     return (
         docs.join(_sized(places), "__row", "left")
-        .withColumn("__kept", F.when(F.col("__dropped").isNotNull(), kept))
+        .withColumn("n_dropped", F.when(F.col("__dropped").isNotNull(), F.size("__dropped")).otherwise(0))
         .withColumn(
-            "__cut", F.length("__kept") >= MIN_KEPT_SHARE * F.length(F.col(f"`{text_col}`"))
+            text_col, F.when(F.col("__dropped").isNotNull(), kept).otherwise(F.col(f"`{text_col}`"))
         )
-        .withColumn("n_dropped", F.when(F.col("__cut"), F.size("__dropped")).otherwise(0))
-        .withColumn(
-            text_col, F.when(F.col("__cut"), F.col("__kept")).otherwise(F.col(f"`{text_col}`"))
-        )
-        .drop("__row", "__dropped", "__kept", "__cut")
+        .drop("__row", "__dropped")
     )
