@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.collocations import mine_phrases
 from tillbook.llm.decontamination import find_contamination
+from tillbook.llm.language_model import score_texts
 from tillbook.llm.line_templates import drop_recurring_lines
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.paragraph_dedup import repeated_passages as find_repeated_passages
 from tillbook.llm.personal_data import find_personal_data, span_list
 from tillbook.llm.quality_rules import judge_documents
 from tillbook.llm.sharding import shuffle_into_shards
+from tillbook.llm.spelling import spelling_variants as find_spelling_variants
 from tillbook.llm.suffix_dedup import remove_repeated_strings
 from tillbook.llm.toxicity import score_documents, train_from_tables
 from tillbook.llm.weighted_minhash import near_duplicates
 
 TOXIC_FROM = 0.7
+#: One in so many pairs of document and word gets a planted misspelling.
+TYPO_EVERY = 97
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -106,3 +111,27 @@ def repeated_substrings_removed(spark: SparkSession, data_dir: str) -> DataFrame
     return remove_repeated_strings(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document; a seventh of them is held out of training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    return score_texts(_table(spark, data_dir, "documents"), learn=~held_out).select(
+        F.col("key").alias("doc_id"),
+        (~F.col("learned")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two to five words of each language."""
+    return mine_phrases(_table(spark, data_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words with their more frequent spelling, among them misspellings planted by checksum."""
+    return find_spelling_variants(_table(spark, data_dir, "documents"), typo_every=TYPO_EVERY)
