@@ -32,6 +32,8 @@ END = 255
 #: Text scored together; more than this only for a longer document.
 BLOCK_BYTES = 32 << 20
 CHUNK_BYTES = 2 << 20
+#: Runs, and words, that are sent to every task at most, with 16 bytes each.
+COMMON = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -177,7 +179,7 @@ def _blocks(fields: list[str]):
 
 
 def _model(counts: DataFrame) -> DataFrame:
-    """``kind, code, value``: the log probability of each run, the count of each word."""
+    """``kind, code, n, value``: the log probability of each run, the count of each word."""
     summed = stored(counts.groupBy("kind", "code").agg(F.sum("n").alias("n")), "model-counts")
     runs = summed.where(F.col("kind") == _RUN)
     pair = F.shiftright("code", 8 * ORDER) * 256 + F.col("code").bitwiseAND(255)
@@ -188,25 +190,64 @@ def _model(counts: DataFrame) -> DataFrame:
 
     def code(group: pd.DataFrame) -> pd.DataFrame:
         value = code_lengths(group["code"].to_numpy(), group["n"].to_numpy(), pairs)
-        return pd.DataFrame({"kind": _RUN, "code": group["code"], "value": value})
+        return pd.DataFrame({"kind": _RUN, "code": group["code"], "n": group["n"], "value": value})
 
-    schema = "kind int, code bigint, value double"
+    schema = "kind int, code bigint, n bigint, value double"
     coded = runs.groupBy(F.shiftright("code", 8 * (ORDER - 1)).alias("context")).applyInPandas(code, schema)
     words = summed.where(F.col("kind") == _WORD)
-    return coded.unionByName(words.select("kind", "code", F.col("n").cast("double").alias("value")))
+    return coded.unionByName(words.select("kind", "code", "n", F.col("n").cast("double").alias("value")))
 
 
-def _scored(tokens: int, kinds: int, trained_texts: int):
-    """Score the documents of one block with the part of the models that it needs."""
+def _common(model: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Codes, in order, and values of the commonest runs and words, :data:`COMMON` of each at most."""
+    level = F.floor(F.log2(F.col("n") + 1))
+    sizes = model.groupBy("kind", level.alias("level")).count().orderBy(F.desc("level")).collect()
+    common = {}
+    for kind in (_RUN, _WORD):
+        total, least = 0, 1 << 30
+        for row in sizes:
+            if row["kind"] == kind:
+                total += row["count"]
+                if total > COMMON:
+                    break
+                least = row["level"]
+        some = model.where((F.col("kind") == kind) & (level >= least)).select("code", "value").toArrow()
+        some = some.sort_by("code")
+        common[kind] = some.column("code").to_numpy(), some.column("value").to_numpy()
+    return common
+
+
+def _place(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return np.minimum(np.searchsorted(codes, wanted), max(len(codes) - 1, 0))
+
+
+def _rare(common: dict[int, np.ndarray]):
+    """Leave out the codes that every task has."""
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds, code = batch.column("kind").to_numpy(), batch.column("code").to_numpy()
+            keep = np.ones(len(code), dtype=bool)
+            for kind, codes in common.items():
+                if len(codes):
+                    keep &= (kinds != kind) | (codes[_place(codes, code)] != code)
+            yield batch.filter(pa.array(keep))
+
+    return rare
+
+
+def _scored(common: dict[int, tuple[np.ndarray, np.ndarray]], tokens: int, kinds: int, trained_texts: int):
+    """Score the documents of one block with the common and its own part of the models."""
     floor = np.log10(max(tokens + kinds + 1, 1))
 
     def score(docs: pa.Table, model: pa.Table) -> pa.Table:
         tables = {}
         for kind in (_RUN, _WORD):
             some = np.flatnonzero(model.column("kind").to_numpy() == kind)
-            code = model.column("code").to_numpy()[some]
-            order = np.argsort(code)
-            tables[kind] = code[order], model.column("value").to_numpy()[some][order]
+            code = np.concatenate([common[kind][0], model.column("code").to_numpy()[some]])
+            value = np.concatenate([common[kind][1], model.column("value").to_numpy()[some]])
+            order = np.argsort(code, kind="stable")
+            tables[kind] = code[order], value[order]
         found = []
         for batch in docs.combine_chunks().to_batches():
             for rows, data, offsets in in_chunks(batch, "text", CHUNK_BYTES):
@@ -266,14 +307,18 @@ def score_texts(
     words = model.where(F.col("kind") == _WORD)
     size = words.agg(F.sum("value"), F.count_if(F.col("value") > 0)).first()
     totals = int(size[0] or 0) + trained, size[1] + (trained > 0), trained
-    needed = counts.join(model, ["kind", "code"]).select(
-        F.col("block").alias("in_block"), "kind", "code", "value"
+    common = _common(model)
+    needed = (
+        counts.select("block", "kind", "code")
+        .mapInArrow(_rare({kind: codes for kind, (codes, _) in common.items()}), "block bigint, kind int, code bigint")
+        .join(model, ["kind", "code"])
+        .select(F.col("block").alias("in_block"), "kind", "code", "value")
     )
     return (
         texts.groupBy("block")
         .cogroup(needed.groupBy("in_block"))
         .applyInArrow(
-            _scored(*totals),
+            _scored(common, *totals),
             f"key {key_type}, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
             " base_score double, score double",
         )
