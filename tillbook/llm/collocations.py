@@ -7,15 +7,16 @@ count follows from them: a phrase occurs as often as edges leave its node, plus
 short ends of pieces that begin with it. A phrase whose node has a single way on, or
 a single way in, is part of a longer phrase with the same count and is left out.
 
-Most neighbouring words meet too rarely to be part of any result. A first pass counts
-neighbours in a table of fixed size, by hash, and edges are cut between words whose
-slot stays below the least count. A phrase that reaches it is never cut, so counts
-remain exact; two pairs of words that share a slot only cost time.
+Most neighbouring words meet too rarely to be part of any result. Two first passes count
+pairs, then triples of frequent pairs, in tables of fixed size, by hash. Edges end where a
+pair or a triple stays below the least count. A phrase that reaches it is never cut, so
+counts remain exact; two runs of words that share a slot only cost time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -31,11 +32,12 @@ EDGE_WORDS = 5
 MIN_COUNT = 100
 PHRASES_PER_LANG = 2000
 NO_LANG = "und"
-#: The table of neighbour counts has 2 ** SLOT_BITS slots; one bit of each, 8 MB in all, is sent to every task.
+#: Each table of counts has 2 ** SLOT_BITS slots; one bit of each, 8 MB in all, is sent to every task.
 SLOT_BITS = 26
-#: A slot's bit stands in a bitmap of this many bits.
-BITMAP_BITS = 8 * 4096
-CHUNK_BYTES = 4 << 20
+#: A table is summed in parts of this many slots.
+PART_SLOTS = 1 << 16
+#: Slots that a task sums before it sends them on.
+SLOTS_AT_ONCE = 1 << 20
 
 _LINE_BREAKS = range(0x0A, 0x0E)
 _BREAKS = np.zeros(256, dtype=bool)
@@ -48,7 +50,7 @@ def _hashes(batches: Iterator[pa.RecordBatch]):
     """For each run of texts: ``(words, word hashes with their language, language of
     each word, distinct languages, whether the next word stands in the same piece)``."""
     for batch in batches:
-        for rows, data, offsets in in_chunks(batch, "text", CHUNK_BYTES):
+        for rows, data, offsets in in_chunks(batch, "text"):
             words = hash_words(_AS_SPACE[data], offsets)
             lang = rows.column("lang").dictionary_encode()
             names = lang.dictionary.to_pylist()
@@ -63,44 +65,90 @@ def _hashes(batches: Iterator[pa.RecordBatch]):
             yield words, mix(words.hashes ^ salts[of_word]), of_word, names, joined
 
 
-def _pair_slots(hashes: np.ndarray) -> np.ndarray:
-    """The slot of each word with its next one."""
-    nxt = np.concatenate([hashes[1:], hashes[:1]])
-    return (mix(hashes * np.uint64(3) + nxt) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+def _slots(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The slot of each run of ``size`` words; those that pass the end don't count."""
+    run = hashes
+    for i in range(1, size):
+        run = mix(run * np.uint64(3) + np.roll(hashes, -i))
+    return (run >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _word_slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+def _count(keys: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and how often each occurs, or the sums of ``n``."""
+    if not len(keys):
+        return keys, keys.astype(np.int64)
+    if n is None:
+        keys = np.sort(keys)
+    else:
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.diff(np.append(first, len(keys))) if n is None else np.add.reduceat(n, first)
 
 
-def _count(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys and how often each occurs."""
-    keys = np.sort(keys)
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else keys
-    return keys[first], np.diff(np.append(first, len(keys)))
+def _next(flags: np.ndarray, by: int = 1) -> np.ndarray:
+    return np.append(flags[by:], np.zeros(min(by, len(flags)), dtype=bool))
 
 
-def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, hashes, _, _, joined in _hashes(batches):
-        slots, counts = _count(np.concatenate([_word_slots(hashes), _pair_slots(hashes)[joined]]))
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts)], ["slot", "n"])
+class Frequent:
+    """A bit for each slot: whether its runs of words may be frequent."""
 
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
 
-def frequent_slots(texts: DataFrame, min_count: int) -> np.ndarray:
-    """For every slot whether its words or pairs of words occur ``min_count`` times."""
-    slot = F.col("slot") + 1  # Spark's bitmaps count from 1
-    maps = (
-        texts.mapInArrow(_slot_counts, "slot int, n bigint")
-        .groupBy("slot")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= min_count)
-        .groupBy(F.bitmap_bucket_number(slot).alias("part"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    def __call__(self, slots: np.ndarray) -> np.ndarray:
+        return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+
+
+def frequent_slots(texts: DataFrame, min_count: int, pairs: Frequent | None = None) -> Frequent:
+    """Find the slots whose words and pairs, or triples of frequent ``pairs``, occur
+    ``min_count`` times."""
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for _, hashes, _, _, joined in _hashes(batches):
+            if pairs is None:
+                yield np.concatenate([_slots(hashes, 1), _slots(hashes, 2)[joined]])
+            else:
+                linked = joined & pairs(_slots(hashes, 2))
+                yield _slots(hashes, 3)[linked & _next(linked)]
+
+    def send(held: list[np.ndarray]) -> pa.RecordBatch:
+        slot, n = _count(np.concatenate(held))
+        part, first = np.unique(slot // PART_SLOTS, return_index=True)
+        ends = np.append(first, len(slot))[1:]
+        found = [(slot % PART_SLOTS).astype(np.uint16), np.minimum(n, 65535).astype(np.uint16)]
+        blobs = [pa.array([x[i:j].tobytes() for i, j in zip(first, ends)], pa.binary()) for x in found]
+        return pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), *blobs], ["part", "slots", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for some in slots(batches):
+            held.append(some)
+            if sum(map(len, held)) >= SLOTS_AT_ONCE:
+                yield send(held)
+                held = []
+        if held:
+            yield send(held)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for part, same in groupby(rows, key=lambda row: row[0]):
+            total = np.zeros(PART_SLOTS, dtype=np.int64)
+            for _, found, n in same:
+                total[np.frombuffer(found, np.uint16)] += np.frombuffer(n, np.uint16)
+            bits = np.packbits(total >= min_count, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits])], ["part", "bits"])
+
+    tables = (
+        texts.mapInArrow(count, "part int, slots binary, n binary")
+        .repartition("part")
+        .sortWithinPartitions("part")
+        .mapInArrow(add, "part int, bits binary")
     )
-    bits = np.zeros((1 << SLOT_BITS) // 8, dtype=np.uint8).reshape(-1, BITMAP_BITS // 8)
-    for row in maps.toLocalIterator():
-        bits[row["part"] - 1] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return bits.reshape(-1)
+    bits = np.zeros(((1 << SLOT_BITS) // PART_SLOTS, PART_SLOTS // 8), dtype=np.uint8)
+    for row in tables.collect():
+        bits[row["part"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return Frequent(bits.reshape(-1))
 
 
 def _phrases(data: np.ndarray, words, first: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -122,18 +170,18 @@ def _phrases(data: np.ndarray, words, first: np.ndarray, sizes: np.ndarray) -> p
     )
 
 
-def _edges(bits: np.ndarray):
-    def frequent(slots: np.ndarray) -> np.ndarray:
-        return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
-
+def _edges(pairs: Frequent, triples: Frequent):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, hashes, lang, names, joined in _hashes(batches):
             n = len(hashes)
-            # An edge ends after five words, or where the next word can't belong to it.
-            ends = np.where(joined & frequent(_pair_slots(hashes)), n, np.arange(n))
-            reach = np.minimum.accumulate(ends[::-1])[::-1] - np.arange(n) + 1
-            first = np.flatnonzero(frequent(_word_slots(hashes)))
-            sizes = np.minimum(reach[first], EDGE_WORDS)
+            linked = joined & pairs(_slots(hashes, 2))
+            going_on = linked & _next(linked) & triples(_slots(hashes, 3))
+            reach = 1 + linked
+            for i in range(EDGE_WORDS - 2):
+                linked = linked & _next(going_on, i)
+                reach += linked
+            first = np.flatnonzero(pairs(_slots(hashes, 1)))
+            sizes = reach[first]
             keys = np.zeros(len(first), dtype=np.uint64)
             for i in range(EDGE_WORDS):
                 word = hashes[np.minimum(first + i, n - 1)]
@@ -165,8 +213,10 @@ def count_phrases(
         F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit(NO_LANG)).alias("lang"),
         F.col(f"`{text_col}`").alias("text"),
     )
+    pairs = frequent_slots(texts, min_count)
+    triples = frequent_slots(texts, min_count, pairs)
     edges = (
-        texts.mapInArrow(_edges(frequent_slots(texts, min_count)), "lang string, phrase string, n bigint")
+        texts.mapInArrow(_edges(pairs, triples), "lang string, phrase string, n bigint")
         .groupBy("lang", "phrase")
         .agg(F.sum("n").alias("n"))
     )
