@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from tillbook.session import checkpoint_root
 
 QUINTILE_POINTS = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
+# Rows that one task adds up in a running total.
+RANKS_PER_BLOCK = 100_000
 
 
 def rank_within(
@@ -88,6 +90,31 @@ def rank_within(
     return ranked.drop("_pid", "_idx")
 
 
+def running_total(ranked: DataFrame, rank_col: str, value_col: str) -> DataFrame:
+    """Add ``<value_col>_so_far``, the sum up to each rank, and ``<value_col>_total``.
+
+    Ranks run from 1 to n without gaps, so blocks of equal numbers of ranks fit in one task
+    each whatever the values. Only one sum per block reaches the driver, and its offset goes
+    back by broadcast. Integer values give exact sums.
+    """
+    block = F.floor((F.col(rank_col) - 1) / RANKS_PER_BLOCK).cast("bigint")
+    blocks = ranked.withColumn("_block", block)
+    sums = blocks.groupBy("_block").agg(F.coalesce(F.sum(value_col), F.lit(0)).alias("s")).collect()
+    before, offsets = 0, []
+    for row in sorted(sums, key=lambda r: r["_block"]):
+        offsets.append((row["_block"], before))
+        before += row["s"]
+    kind = "double" if isinstance(before, float) else "bigint"
+    table = ranked.sparkSession.createDataFrame(offsets, f"_block bigint, _before {kind}")
+    inside = F.coalesce(F.sum(value_col).over(Window.partitionBy("_block").orderBy(rank_col)), F.lit(0))
+    return (
+        blocks.join(F.broadcast(table), "_block")
+        .withColumn(f"{value_col}_so_far", F.col("_before") + inside)
+        .withColumn(f"{value_col}_total", F.lit(before).cast(kind))
+        .drop("_block", "_before")
+    )
+
+
 def percentile_values(
     ranked: DataFrame,
     value_col: str,

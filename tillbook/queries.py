@@ -12,7 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import ranking
-from tillbook.plans import approx, checks, cleaning, forecasting, jobs, reports, rfm, warehouse
+from tillbook.plans import (
+    approx,
+    checks,
+    cleaning,
+    cube,
+    forecasting,
+    jobs,
+    margins,
+    nightly,
+    quarantine,
+    reports,
+    retention,
+    rfm,
+    stock,
+    warehouse,
+)
 from tillbook.session import checkpoint_root, scratch_dir
 from tillbook.sources.files import LoadError, stage
 from tillbook.sources.versions import VersionedDataset
@@ -20,6 +35,7 @@ from tillbook.streaming import feeds
 from tillbook.streaming import sales as streaming
 from tillbook.tables import CUSTOMERS, Tables
 
+
 # ---------------------------------------------------------------- reports
 
 
@@ -217,6 +233,34 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.customer_profile(t.customers, tiers, scores)
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months."""
+    return retention.customer_retention(_clean(spark, data_dir))
+
+
+def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per product, ranked by revenue with the running revenue share."""
+    return margins.product_margins(_clean(spark, data_dir), Tables(spark, data_dir).products)
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, buyers and revenue by four dimensions, with every subtotal."""
+    t = Tables(spark, data_dir)
+    return cube.sales_cube(t.txns, t.stores, t.products)
+
+
+def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of days on which a product was nearly out of stock."""
+    t = Tables(spark, data_dir)
+    return stock.stockout_episodes(t.inventory, t.products)
+
+
+def reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose stock lasts less than a week, with the quantity to order."""
+    t = Tables(spark, data_dir)
+    return stock.reorder_plan(t.inventory, t.products)
+
+
 # ------------------------------------------------------------ load checks
 
 
@@ -255,6 +299,11 @@ def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.upsert_changes(Tables(spark, data_dir))
 
 
+def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the feeds and facts that a load leaves out, with the reason."""
+    return quarantine.load_quarantine(nightly.load_inputs(Tables(spark, data_dir)))
+
+
 # ------------------------------------------------------- staging and files
 
 
@@ -515,6 +564,24 @@ def warehouse_scan_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.Warehouse(spark.newSession(), wh.root).row_counts()
 
 
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables and reports of a warehouse built from inputs as received."""
+    wh = warehouse.Warehouse(spark, scratch_dir(spark, "warehouse"))
+    return nightly.build_warehouse(wh, nightly.load_inputs(Tables(spark, data_dir)), scratch_dir(spark, "reports"))
+
+
+def nightly_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, results_dir: str | None = None
+) -> DataFrame:
+    """The warehouse build, its reports and the batch results, in the folders named.
+
+    Folders that aren't named are new ones below the session's checkpoint folder.
+    """
+    wh = warehouse.Warehouse(spark, warehouse_dir or scratch_dir(spark, "warehouse"))
+    results = (results_dir or scratch_dir(spark, "results")).rstrip("/")
+    return nightly.nightly_run(wh, nightly.load_inputs(Tables(spark, data_dir)), results)
+
+
 def customer_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers after the stream has merged every arriving feed file."""
     wh, _ = _warehouse(spark, data_dir)
