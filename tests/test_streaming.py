@@ -141,6 +141,63 @@ def test_daily_revenue_drops_rows_later_than_the_allowance(spark, scratch_dir):
     assert run() == {D(2024, 1, i): 10.0 * i for i in range(1, 7)}
 
 
+def test_sales_dated_ahead_do_not_end_earlier_days(spark, scratch_dir):
+    import datetime as dt
+    from decimal import Decimal
+
+    landing, out = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "daily")
+
+    def day(n, hour=12):
+        return dt.datetime(2024, 1, n, hour, tzinfo=dt.timezone.utc)
+
+    def land_and_run(name, rows):
+        rows = [(i, d and dt.date(*d), Decimal(a), at) for i, (d, a, at) in enumerate(rows)]
+        spark.createDataFrame(rows, S.SALES_LOG_SCHEMA).coalesce(1).write.parquet(f"{landing}/{name}")
+        log = S.read_arrivals(spark, landing, S.SALES_LOG_SCHEMA, recursive=True)
+        for start in (S.start_daily_revenue, S.start_misdated_sales):
+            S.run_to_end(start(log, out))
+        return {r.day.day: float(r.revenue) for r in spark.read.parquet(f"{out}/daily").collect()}
+
+    # Made-up till log: one clock is 30 years ahead, one is a day ahead.
+    first = [((2024, 1, 1), "1", day(1)), ((2054, 1, 1), "50", day(1)), ((2024, 1, 3), "7", day(2, 23))]
+    assert land_and_run("1", first) == {}
+    second = [((2024, 1, 1), "2", day(3, 0)), ((2024, 1, 6), "4", day(6)), (None, "9", day(6))]
+    assert land_and_run("2", second) == {1: 3.0}
+    # Day 1 is final, day 6 isn't: the first of these rows is too late.
+    third = [((2024, 1, 1), "100", day(9)), ((2024, 1, 6), "5", day(9)), ((2024, 1, 20), "1", day(20))]
+    assert land_and_run("3", third) == {1: 3.0, 6: 9.0}
+    assert spark.read.parquet(f"{out}/misdated").count() == 2
+
+
+def test_bad_customer_files_are_recorded_and_passed_over(spark, scratch_dir):
+    from tillbook.plans import warehouse as W
+    from tillbook.streaming import feeds
+
+    wh = W.Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    wh.create()
+    landing = os.path.join(scratch_dir, "files")
+
+    def row(file_no, key, name, age="30"):
+        return (file_no, key, name, "F", age, "C", "S", "North", "2020-01-01", "Consumer")
+
+    def land_and_run(name, rows):
+        spark.createDataFrame(rows, feeds.FILES_SCHEMA).repartition(3).write.parquet(f"{landing}/{name}")
+        files = S.read_arrivals(spark, landing, feeds.FILES_SCHEMA, recursive=True)
+        S.run_to_end(feeds.start_customer_upserts(files, wh, f"{scratch_dir}/ckpt"))
+        return {r.customer_id: r.customer_name for r in wh.table("customers").collect()}
+
+    # Made-up feed files: 2 repeats an id, 3 has an empty id, 4 has eleven bad ages, 5 ten.
+    first = [row(1, "1", "Ann"), row(1, "2", "Bo"), row(2, "1", "X"), row(2, " 1", "Y"), row(3, "", "X"), row(3, "9", "X")]
+    first += [row(4, str(i), "X", age="old") for i in range(20, 31)] + [row(4, "2", "X")]
+    first += [row(5, str(i), "X", age="old") for i in range(20, 30)] + [row(5, "2", "Bob"), row(5, "3", "Cy")]
+    assert land_and_run("1", first) == {1: "Ann", 2: "Bob", 3: "Cy"}
+    assert land_and_run("2", [row(6, "3", "X"), row(6, "3", "X")]) == {1: "Ann", 2: "Bob", 3: "Cy"}
+    assert land_and_run("3", [row(7, "3", "Cyd")]) == {1: "Ann", 2: "Bob", 3: "Cyd"}
+    report = {r.file_no: r for r in feeds.file_report(wh).collect()}
+    assert {n: r.refused for n, r in report.items()} == {1: False, 2: True, 3: True, 4: True, 5: False, 6: True, 7: False}
+    assert (report[4].rejected_rows, report[4].rows, report[3].empty_ids, report[2].repeated_ids) == (11, 12, 1, 1)
+
+
 def test_customer_feed_stream_merges_each_file(spark, scratch_dir):
     from tillbook.plans import warehouse as W
     from tillbook.streaming.feeds import FEED_SCHEMA, start_customer_upserts

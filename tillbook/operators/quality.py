@@ -117,10 +117,10 @@ def length_violations(df: DataFrame, spec: TableSpec, table_name: str | None = N
     )
 
 
-def convert_feed(feed: DataFrame, spec: TableSpec) -> DataFrame:
+def convert_feed(feed: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """A raw feed with, per column, the converted value ``c`` and ``_ok_c``.
 
-    The raw text of each column is kept as ``_raw_c``.
+    The raw text of each column is kept as ``_raw_c``; columns named in ``keep`` pass through.
     """
     rules = field_rules(spec)
     last = rules[-1].name
@@ -133,7 +133,7 @@ def convert_feed(feed: DataFrame, spec: TableSpec) -> DataFrame:
             value.alias(r.name),
             ok.alias(f"_ok_{r.name}"),
         ]
-    return feed.select(*cols)
+    return feed.select(*keep, *cols)
 
 
 def row_ok(spec: TableSpec) -> F.Column:

@@ -474,11 +474,13 @@ def low_stock_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily recorded revenue, each day final after a three-day lateness allowance."""
+    """Daily revenue of the till log's files, each day final three days after it.
+
+    Sales that arrive later, or carry a date after their arrival, don't count.
+    """
     out = _stream_dir(spark, "daily")
-    streaming.run_to_end(
-        streaming.start_daily_revenue(streaming.txns_arrivals(spark, f"{data_dir}/txns.parquet"), out)
-    )
+    log = streaming.sales_log_arrivals(spark, f"{data_dir}/sales_arrivals.parquet")
+    streaming.run_to_end(streaming.start_daily_revenue(log, out))
     return spark.read.parquet(f"{out}/daily").orderBy("day")
 
 
@@ -583,9 +585,9 @@ def nightly_run(
 
 
 def customer_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers after the stream has merged every arriving feed file."""
+    """Customers after the stream has merged or refused every arriving feed file."""
     wh, _ = _warehouse(spark, data_dir)
-    arrivals = feeds.customer_feed_arrivals(spark, f"{data_dir}/customer_feed.parquet")
+    arrivals = feeds.customer_file_arrivals(spark, f"{data_dir}/customer_feed_files.parquet")
     streaming.run_to_end(
         feeds.start_customer_upserts(arrivals, wh, f"{wh.root}/_checkpoints/customer_feed")
     )

@@ -35,6 +35,11 @@ from tillbook.tables import INVENTORY, TRANSACTIONS
 PARTIALS = "partials"
 
 
+SALES_LOG_SCHEMA = (
+    "transaction_id bigint, transaction_date date, gross_amount decimal(12,2), arrived_at timestamp"
+)
+
+
 def read_arrivals(
     spark: SparkSession,
     folder: str,
@@ -63,6 +68,11 @@ def inventory_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return read_arrivals(spark, folder, INVENTORY.schema)
 
 
+def sales_log_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The till log as it arrived, one file at a time, so that the watermark follows it."""
+    return read_arrivals(spark, folder, SALES_LOG_SCHEMA, max_files_per_trigger=1)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Process everything available, then stop (``availableNow`` triggers)."""
     query.awaitTermination()
@@ -368,14 +378,33 @@ def start_rfm_scores(
 # -- daily revenue with a lateness allowance
 
 
+def dated_ahead() -> F.Column:
+    """Whether a sale carries a date after the day (UTC) on which it arrived."""
+    arrival_day = F.floor(F.unix_seconds("arrived_at") / 86400)
+    return F.unix_date("transaction_date") > arrival_day
+
+
+def start_misdated_sales(stream: DataFrame, out_dir: str) -> StreamingQuery:
+    """Sales dated after their arrival, for correction."""
+    return _file_sink(
+        stream.filter(dated_ahead()), f"{out_dir}/misdated", f"{out_dir}/_checkpoints/misdated", "misdated_sales"
+    )
+
+
 def start_daily_revenue(stream: DataFrame, out_dir: str, lateness: str = "3 days") -> StreamingQuery:
     """Recorded revenue per event day, final once the watermark passes the day.
 
     Rows later than ``lateness`` behind the newest event date seen are
-    dropped; each day is emitted once, in append mode, to the file sink.
+    dropped; each day is emitted once, in append mode, to the file sink. Where rows tell
+    when they arrived (``arrived_at``), those dated after their arrival are left out: a till
+    with a wrong clock would otherwise end all days up to its date. They can be had from
+    :func:`start_misdated_sales`.
     """
+    dated = stream.filter(F.col("transaction_date").isNotNull())
+    if "arrived_at" in stream.columns:
+        dated = dated.filter(~dated_ahead())
     daily = (
-        stream.filter(F.col("transaction_date").isNotNull())
+        dated
         # Midnight UTC of the event day, whatever the session's time zone, since
         # daily windows begin there.
         .withColumn("event_time", F.timestamp_seconds(F.unix_date("transaction_date") * 86400))
