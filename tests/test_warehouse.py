@@ -305,3 +305,18 @@ def test_feed_files_with_another_column_order_are_refused(spark, scratch_dir):
             f.write(text)
     with pytest.raises(Exception, match="header"):
         read_feed_csv(spark, scratch_dir, spark.createDataFrame([], "id long, city string").schema).collect()
+
+
+def test_rejected_rows_can_be_read_after_success_and_refusal(spark, scratch_dir):
+    # Made-up feed with two ages that aren't numbers.
+    rows = [(str(i), "x", "F", age, "", "", "", "", "") for i, age in enumerate(["30", "old", "4O"])]
+    feed = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in CUSTOMERS.columns))
+    for limit in (2, 1):
+        path = os.path.join(scratch_dir, f"rejects-{limit}")
+        if limit == 2:
+            accepted, rejected = stage(feed, CUSTOMERS, limit, rejects_path=path)
+            assert (accepted.count(), rejected.count()) == (1, 2)
+        else:
+            with pytest.raises(LoadError, match=path):
+                stage(feed, CUSTOMERS, limit, rejects_path=path)
+        assert sorted(r.age for r in spark.read.parquet(path).collect()) == ["4O", "old"]

@@ -24,8 +24,10 @@ from tillbook.plans import (
     quarantine,
     reports,
     retention,
+    return_model,
     rfm,
     stock,
+    store_forecast,
     warehouse,
 )
 from tillbook.session import checkpoint_root, scratch_dir
@@ -238,6 +240,17 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.customer_retention(_clean(spark, data_dir))
 
 
+def customer_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance to buy in the latest 31 days, beside what happened."""
+    return return_model.customer_return_model(_clean(spark, data_dir), scratch_dir(spark, "customer-returns"))
+
+
+def store_revenue_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast, naive and actual revenue per store over the latest 31 days."""
+    stores = Tables(spark, data_dir).stores
+    return store_forecast.store_revenue_model(_clean(spark, data_dir), stores, scratch_dir(spark, "store-forecast"))
+
+
 def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per product, ranked by revenue with the running revenue share."""
     return margins.product_margins(_clean(spark, data_dir), Tables(spark, data_dir).products)
@@ -308,8 +321,12 @@ def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer feed converted to warehouse types; fails on too many rejects."""
-    accepted, _ = stage(Tables(spark, data_dir).customer_feed, CUSTOMERS)
+    """The customer feed converted to warehouse types; fails on too many rejects.
+
+    The rejected rows are kept in a ``rejected-rows`` folder below the checkpoint folder.
+    """
+    rejects = scratch_dir(spark, "rejected-rows")
+    accepted, _ = stage(Tables(spark, data_dir).customer_feed, CUSTOMERS, rejects_path=rejects)
     return accepted
 
 

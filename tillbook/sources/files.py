@@ -51,18 +51,26 @@ def split_rows(feed: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
 
 
 def stage(
-    feed: DataFrame, spec: TableSpec, max_errors: int = DEFAULT_MAX_ERRORS
+    feed: DataFrame,
+    spec: TableSpec,
+    max_errors: int = DEFAULT_MAX_ERRORS,
+    rejects_path: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Convert raw text rows to the types of ``spec``: ``(accepted, rejected)``.
 
-    Raises :class:`LoadError` when more than ``max_errors`` rows are
-    rejected.
+    With ``rejects_path`` the rejected rows are written there as they came, before anything
+    else happens, so they can be read after a refusal too. Raises :class:`LoadError` when
+    more than ``max_errors`` rows are rejected.
     """
     accepted, rejected = split_rows(feed, spec)
-    bad = rejected.count()
+    if rejects_path is None:
+        bad, where = rejected.count(), ""
+    else:
+        bad, where = write_dataset(rejected, rejects_path), f"; see {rejects_path}"
+        rejected = feed.sparkSession.read.schema(rejected.schema).parquet(rejects_path)
     if bad > max_errors:
         raise LoadError(
-            f"{spec.name}: {bad} rejected rows exceed the limit of {max_errors}; nothing staged"
+            f"{spec.name}: {bad} rejected rows exceed the limit of {max_errors}; nothing staged{where}"
         )
     return accepted, rejected
 
@@ -73,17 +81,18 @@ def read_typed_csv(
     spec: TableSpec,
     max_errors: int = DEFAULT_MAX_ERRORS,
     enforce_widths: bool = True,
+    rejects_path: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Bulk-load a headed CSV by column position: ``(accepted, rejected)`` lines.
 
     ``enforce_widths=False`` converts types only (the fact loads), leaving
     text widths to the load checks. Facts hold no line breaks within fields, so
-    a large file is read by many tasks.
+    a large file is read by many tasks. Rejected lines are kept at ``rejects_path``.
     """
     if not enforce_widths:
         spec = replace(spec, widths={})
     lines = read_text_csv(spark, path, spec.columns, line_breaks=enforce_widths)
-    return stage(lines, spec, max_errors)
+    return stage(lines, spec, max_errors, rejects_path)
 
 
 def read_text_csv(
