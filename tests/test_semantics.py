@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
@@ -211,6 +212,56 @@ def test_spend_tiers_all_equal_are_high(spark):
     assert {r.segment for r in reports.customer_spend_tiers(_tx(spark, rows), cust).collect()} == {"High"}
 
 
+def test_tiers_by_region_profile_and_percentiles_by_hand(spark, scratch_dir):
+    """Spends of 10, 20, 30 and 40: a third of the way lies at 19.9, two thirds at 29.8."""
+    from tillbook import queries
+    from tillbook.plans import jobs
+    from tillbook.tables import CUSTOMERS, INVENTORY, PRODUCTS, STORES, TRANSACTIONS
+
+    regions = ["North", "North", None, "South", "South"]
+    tables = {
+        "customers": [(i, f"c{i}", "F", 30, None, None, r, None, "Consumer") for i, r in enumerate(regions, 1)],
+        "txns": [(i, D(2024, 1, i), i, 1, 1, 1, Decimal(0), "Card", Decimal(10 * i)) for i in range(1, 5)],
+        "products": [(1, "Toys", None, "Kite", Decimal(1), Decimal(2))],
+        "stores": [(1, "Main", None, None, "North")],
+        "inventory": [(1, D(2024, 1, 1), 5, 0, 1, 4), (1, D(2024, 1, 2), 4, 9, 1, 12), (2, D(2024, 1, 1), 0, 0, 0, 0)],
+    }
+    specs = {"customers": CUSTOMERS, "txns": TRANSACTIONS, "products": PRODUCTS, "stores": STORES, "inventory": INVENTORY}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, specs[name].schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+
+    by_region = queries.spend_tiers_by_region(spark, scratch_dir).collect()
+    assert [tuple(r) for r in by_region] == [
+        (None, "High", 1, Decimal("30.00")),
+        ("North", "Low", 1, Decimal("10.00")),
+        ("North", "Medium", 1, Decimal("20.00")),
+        ("South", "High", 1, Decimal("40.00")),
+    ]
+    values = [r.value for r in queries.exact_percentiles(spark, scratch_dir).collect()]
+    assert values == pytest.approx([10, 16, 19.9, 22, 28, 29.8, 34, 40])
+
+    t = {name: spark.read.parquet(f"{scratch_dir}/{name}.parquet") for name in tables}
+    tiers = reports.customer_spend_tiers(t["txns"], t["customers"])
+    scores = spark.createDataFrame(
+        [(4, 0, 1, 40.0, 555), (9, 1, 1, 1.0, 111)],
+        "customer_id long, recency int, frequency long, monetary double, RFM_Score int",
+    )
+    profile = {r.customer_id: r for r in rfm.customer_profile(t["customers"], tiers, scores).collect()}
+    assert sorted(profile) == [1, 2, 3, 4, 5]
+    assert tuple(profile[4])[5:] == ("Consumer", "High", 0, 1, 40.0, 555)
+    assert tuple(profile[5])[5:] == ("Consumer", None, None, None, None, None)
+
+    order = ("txns", "products", "customers", "stores", "inventory")
+    written = jobs.sales_reports_job(*(t[n] for n in order), f"{scratch_dir}/reports").collect()
+    assert {r.report_name: r.row_count for r in written} == {
+        "revenue_by_month": 1,
+        "top_products": 1,
+        "customer_spend_tiers": 4,
+        "low_stock": 1,
+        "store_performance": 1,
+    }
+
+
 # ---------------------------------------------------------- stock, stores
 
 

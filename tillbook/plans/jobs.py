@@ -210,14 +210,3 @@ REPORT_BUNDLE_SQL = _counts_sql(
         "RFM_Scores": rfm.RFM_SCORES_SQL,
     },
 )
-
-SALES_REPORTS_JOB_SQL = _counts_sql(
-    "report_name",
-    {
-        "revenue_by_month": reports.REVENUE_BY_MONTH_SQL,
-        "top_products": reports.TOP_PRODUCTS_SQL,
-        "customer_spend_tiers": reports.CUSTOMER_SPEND_TIERS_SQL,
-        "low_stock": reports.LOW_STOCK_SQL,
-        "store_performance": reports.STORE_PERFORMANCE_SQL,
-    },
-)

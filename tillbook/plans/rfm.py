@@ -27,7 +27,6 @@ from tillbook.operators.ranking import (
     rank_within,
 )
 from tillbook.plans.cleaning import CLEAN_TRANSACTIONS_SQL, money_sum
-from tillbook.plans.reports import CUSTOMER_SPEND_TIERS_SQL
 
 TOP_CUSTOMERS = 5
 MARKER_DIVISOR = 50.0
@@ -294,11 +293,3 @@ SELECT "RFM_Score", COUNT(*) AS customers,
        CAST(SUM(CAST(monetary AS DECIMAL(38,2))) AS DOUBLE) AS monetary,
        AVG(recency) AS avg_recency
 FROM scored GROUP BY "RFM_Score" ORDER BY 1 NULLS FIRST"""
-
-CUSTOMER_PROFILE_SQL = f"""WITH {_SCORES_CTE},
-tiers AS ({CUSTOMER_SPEND_TIERS_SQL})
-SELECT c.customer_id, c.customer_name, c.gender, c.age, c.region, c.segment,
-       t.segment AS tier, s.recency, s.frequency, s.monetary, s."RFM_Score"
-FROM customers c
-LEFT JOIN tiers t ON t.customer_id = c.customer_id
-LEFT JOIN scored s ON s.customer_id = c.customer_id"""
