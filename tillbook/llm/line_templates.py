@@ -87,18 +87,27 @@ def _sized(df: DataFrame) -> DataFrame:
 
 
 def masked_lines(docs: DataFrame, row_col: str, text_col: str = "text") -> DataFrame:
-    """Every line with a word: its place, masked form, opening and leaf of the tree."""
+    """Every line with a word: its place, masked form, leaf of the tree, and hashes.
+
+    The hashes tell the line, its opening, its head and its tail. Once this table is
+    written, lines are compared by these short columns; their text stays where it is.
+    """
     words = F.split("masked", r"\s+")
+    ends = [F.xxhash64(F.substring_index("masked", " ", n)) for n in (END_WORDS, -END_WORDS)]
     return (
         docs.select(row_col, F.posexplode(_lines(F.col(f"`{text_col}`"))).alias("at", "x"))
         .select(F.col(row_col).alias("row"), "at", "x.masked", "x.opening")
         .where("masked <> ''")
         .withColumn("leaf", F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS)))
+        .withColumn("line_id", F.xxhash64("masked"))
+        .withColumn("head", ends[0])
+        .withColumn("tail", ends[1])
+        .withColumn("size", F.length("masked"))
     )
 
 
 def with_surroundings(lines: DataFrame, min_surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
-    """``leaf``, ``line`` and ``surrounding`` of all ``masked_lines``.
+    """``leaf``, ``line_id`` and ``surrounding`` of all ``masked_lines``.
 
     The lines of a fixed block always have the same neighbours. So a line's
     surroundings are the nearest lines above and below that are the document's own,
@@ -106,29 +115,32 @@ def with_surroundings(lines: DataFrame, min_surroundings: int = MIN_SURROUNDINGS
     them by their edits; a document with hardly any text of its own therefore counts
     by the recurring lines next to the line alone.
     """
-    ends = [F.xxhash64(F.substring_index("masked", " ", n)) for n in (END_WORDS, -END_WORDS)]
     known = stored(
-        lines.select(F.explode(F.array_distinct(F.array(*ends))).alias("words"))
+        lines.select(F.explode(F.array_distinct(F.array("head", "tail"))).alias("words"))
         .groupBy("words")
         .count()
         .where(F.col("count") >= min_surroundings)
         .select("words"),
         "recurring-line-ends",
     )
-    parts = lines.select(
-        "row", "at", "leaf", F.col("masked").alias("line"), "opening",
-        ends[0].alias("head"), ends[1].alias("tail"),
-    )
+    parts = lines.select("row", "at", "leaf", "line_id", "opening", "head", "tail", "size")
     for end in ("head", "tail"):
         found = known.select(F.col("words").alias(end), F.lit(True).alias(f"{end}_known"))
         parts = parts.join(_sized(found), end, "left")
     own = F.col("head_known").isNull() & F.col("tail_known").isNull()
     in_row = Window.partitionBy("row")
-    size = F.length("line")
     placed = (
-        parts.withColumn("own", F.when(own, F.col("opening")))
-        .withColumn("common", F.when(F.col("head_known"), F.col("head")).otherwise(0))
-        .withColumn("own_share", F.sum(F.when(own, size).otherwise(0)).over(in_row) / F.sum(size).over(in_row))
+        parts.select(
+            "row",
+            "at",
+            "leaf",
+            "line_id",
+            "size",
+            F.when(own, F.col("opening")).alias("own"),
+            F.when(F.col("head_known"), F.col("head")).otherwise(0).alias("common"),
+        )
+        .withColumn("own_size", F.when(F.col("own").isNotNull(), F.col("size")).otherwise(0))
+        .withColumn("own_share", F.sum("own_size").over(in_row) / F.sum("size").over(in_row))
     )
     near = [F.expr(f"{f}(common, 1, 0L) over (partition by row order by at)") for f in ("lag", "lead")]
     far = [
@@ -142,7 +154,7 @@ def with_surroundings(lines: DataFrame, min_surroundings: int = MIN_SURROUNDINGS
             F.when(F.col("own_share") >= MIN_OWN_SHARE, F.xxhash64("own_above", "own_below"))
             .otherwise(F.xxhash64("above", "below")),
         )
-        .select("leaf", "line", "surrounding")
+        .select("leaf", "line_id", "surrounding")
     )
 
 
@@ -153,9 +165,9 @@ def recurring_lines(lines: DataFrame, min_surroundings: int = MIN_SURROUNDINGS)
     stands in a new place in every document, whereas the lines of copied documents
     keep their surroundings, so copies lose no text here.
     """
-    lines = stored(with_surroundings(lines, min_surroundings).distinct(), "line-surroundings")
+    places = stored(with_surroundings(lines, min_surroundings).distinct(), "line-surroundings")
     leaves = stored(
-        lines.select("leaf", "surrounding")
+        places.select("leaf", "surrounding")
         .distinct()
         .groupBy("leaf")
         .count()
@@ -163,34 +175,32 @@ def recurring_lines(lines: DataFrame, min_surroundings: int = MIN_SURROUNDINGS)
         .select("leaf"),
         "recurring-leaves",
     )
-    seen = stored(
-        lines.join(_sized(leaves), "leaf")
-        .select("leaf", "line", "surrounding"),
-        "recurring-lines",
-    )
+    seen = places.join(_sized(leaves), "leaf")
+    # Only these leaves' lines are compared as text.
+    texts = lines.join(_sized(leaves), "leaf").select("leaf", F.col("masked").alias("line")).distinct()
     # Each leaf is parsed in groups first, so a leaf with a great part of all lines
     # is spread over tasks; only the groups' templates meet.
     group = F.pmod(F.xxhash64("line"), F.lit(LEAF_GROUPS))
     parsed = stored(
-        _parse(seen.select("leaf", "line").distinct().withColumn("part", group), "leaf", "part")
-        .select("leaf", "line", F.col("template").alias("local")),
+        _parse(texts.withColumn("part", group), "leaf", "part")
+        .select("leaf", "line", F.xxhash64("line").alias("line_id"), F.col("template").alias("local")),
         "line-templates",
     )
     joined = _parse(parsed.select("leaf", F.col("local").alias("line")).distinct(), "leaf").select(
         "leaf", F.col("line").alias("local"), "template"
     )
-    templates = stored(parsed.join(joined, ["leaf", "local"]), "line-templates")
+    templates = stored(
+        parsed.join(joined, ["leaf", "local"]).select("leaf", "line_id", "template"), "line-templates"
+    )
     recurring = (
-        seen.join(templates, ["leaf", "line"])
+        seen.join(templates, ["leaf", "line_id"])
         .select("leaf", "template", "surrounding")
         .distinct()
         .groupBy("leaf", "template")
         .count()
         .where(F.col("count") >= min_surroundings)
     )
-    return templates.join(recurring, ["leaf", "template"]).select(
-        F.xxhash64("line").alias("line_id"), "template"
-    )
+    return templates.join(recurring, ["leaf", "template"]).select("line_id", "template")
 
 
 def drop_recurring_lines(
@@ -208,7 +218,7 @@ def drop_recurring_lines(
         "dropped-lines",
     )
     places = (
-        lines.select(F.col("row").alias("__row"), "at", F.xxhash64("masked").alias("line_id"))
+        lines.select(F.col("row").alias("__row"), "at", "line_id")
         .join(_sized(dropped), "line_id")
         .groupBy("__row")
         .agg(F.collect_set("at").alias("__dropped"))
