@@ -20,7 +20,10 @@ from tillbook.llm.words import in_chunks, mix
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 24
-SHARD_BYTES = 4 << 20
+#: The suffix array of a shard takes about a hundred times its size in memory.
+SHARD_BYTES = 1 << 20
+#: Text that a task holds while it looks for equal runs.
+HELD_BYTES = 16 << 20
 #: Row numbers that are sent to every executor, 16 MB; more are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -158,11 +161,18 @@ def _drop_single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each repeated run; equal texts within a partition only once.
+    """The text of each repeated run; equal texts in up to ``HELD_BYTES`` only once.
 
     A run whose whole text has an earlier copy is passed on without text.
     """
     earliest: dict[bytes, tuple] = {}
+    held = 0
+
+    def with_text() -> Iterator[pa.RecordBatch]:
+        rows = [(*run, context) for context, run in earliest.items()]
+        for i in range(0, len(rows), 10_000):
+            yield _batch(rows[i : i + 10_000], _RUN_NAMES, _RUN_TYPES)
+
     for batch in batches:
         known = []
         for row in range(batch.num_rows):
@@ -174,14 +184,17 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 context = text[first : last + MATCH_BYTES]
                 run = (item["anchor"], key, number, first, last)
                 other = earliest.get(context)
+                held += len(context) if other is None else 0
                 if other is None or run[1:] < other[1:]:
                     earliest[context], run = run, other
                 if run is not None:
                     known.append((*run, None))
         yield _batch(known, _RUN_NAMES, _RUN_TYPES)
-    rows = [(*run, context) for context, run in earliest.items()]
-    for i in range(0, len(rows), 10_000):
-        yield _batch(rows[i : i + 10_000], _RUN_NAMES, _RUN_TYPES)
+        if held > HELD_BYTES:
+            yield from with_text()
+            earliest.clear()
+            held = 0
+    yield from with_text()
 
 
 def _judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
