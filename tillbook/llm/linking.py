@@ -30,6 +30,28 @@ _SEEDS = np.random.default_rng(17).integers(1, 1 << 63, 2 * SPLITS, dtype=np.uin
 Bag = tuple[np.ndarray, np.ndarray]
 
 
+def only_repeated(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` (a hash) stands in another row too, by one shuffle."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_repeats = None, False
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+            value = table.column(column).to_numpy()
+            if len(value) == 0:
+                continue
+            same = value[1:] == value[:-1]
+            repeats = np.append(False, same) | np.append(same, False)
+            # The last row waits for its right neighbour; one before it has been judged.
+            repeats[0] |= held_repeats
+            held, held_repeats = table.slice(len(value) - 1).to_batches()[0], bool(repeats[-1])
+            yield from table.slice(0, len(value) - 1).filter(pa.array(repeats[:-1])).to_batches()
+        if held is not None and held_repeats:
+            yield held
+
+    return rows.repartition(column).sortWithinPartitions(column).mapInArrow(keep, rows.schema)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``root`` of every node in ``links`` (columns ``a`` and ``b``).
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.linking import Bag, link_similar
+from tillbook.llm.linking import Bag, link_similar, only_repeated
 from tillbook.llm.storage import stored
 from tillbook.llm.words import Words, hash_words, in_chunks, mix, shingles, text_buffers
 
@@ -203,10 +203,12 @@ def repeated_passages(
     )
     place = f"row bigint, key {key}, id bigint, start int, end int, word int, words int"
     paragraphs = rows.mapInArrow(lambda b: cut(b, "places"), place).join(classes, "id", "left")
+    # Most excerpts occur once; they are left out before anything is written.
+    quoted = only_repeated(rows.mapInArrow(cut_excerpts, place), "id")
     placed = stored(
         paragraphs.withColumn("root", F.coalesce("root", "id"))
         .drop("id")
-        .unionByName(rows.mapInArrow(cut_excerpts, place).withColumnRenamed("id", "root")),
+        .unionByName(quoted.withColumnRenamed("id", "root")),
         "passage-places",
     )
     order = F.struct("key", "row", "start")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.linking import only_repeated
 from tillbook.llm.storage import stored
 from tillbook.llm.words import in_chunks, mix
 
@@ -142,24 +143,6 @@ def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def _drop_single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the rows of sorted input whose anchor is also a neighbour's."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-        anchor = table.column("anchor").to_numpy()
-        if len(anchor) == 0:
-            continue
-        same = anchor[1:] == anchor[:-1]
-        keep = np.append(False, same) | np.append(same, False)
-        # The last row waits for its right neighbour; one before it has been judged.
-        keep[0] |= held is not None and held_repeats
-        held, held_repeats = table.slice(len(anchor) - 1).to_batches()[0], bool(keep[-1])
-        yield from table.slice(0, len(anchor) - 1).filter(pa.array(keep[:-1])).to_batches()
-    if held is not None and held_repeats:
-        yield held
-
-
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of each repeated run; equal texts in up to ``HELD_BYTES`` only once.
 
@@ -298,9 +281,7 @@ def remove_repeated_strings(
         marked.where("is_copy is null")
         .select("row", "text")
         .mapInArrow(_find_anchors, "anchor bigint, row bigint, run bigint")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(_drop_single, "anchor bigint, row bigint, run bigint")
+        .transform(only_repeated, "anchor")
         .groupBy("row")
         .agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
     )
