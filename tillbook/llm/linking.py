@@ -10,24 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.storage import stored
-from tillbook.llm.words import mix
 
-#: Buckets that a text is dealt into by its difference from the hub. Similar texts near
-#: the hub share over a quarter of their differences, and so one of ten samples with a
-#: probability above 0.96; those far from it share over half, and one of ten pairs of samples.
-SPLITS = 10
-#: Texts between these similarities to the hub count as near and as far: similar texts
-#: are at most 0.2 apart, so they always have one of the two in common.
-FAR, NEAR = 0.6, 0.4
-#: Buckets of at most this many texts are settled by comparing their classes' members.
-SMALL_BUCKET = 16
-#: Pairs with one hub that a task handles at most, about.
-HUB_PAIRS = 5_000
-
-_SEEDS = np.random.default_rng(17).integers(1, 1 << 63, 2 * SPLITS, dtype=np.uint64)
-
-#: Sorted hashes of a text's features, and their weights.
-Bag = tuple[np.ndarray, np.ndarray]
+#: By how much the share of leaders in a bucket grows from round to round.
+LEADER_GROWTH = 16
 
 
 def only_repeated(rows: DataFrame, column: str) -> DataFrame:
@@ -99,142 +84,99 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("id"), F.col("a").alias("root")) if roots is None else roots
 
 
-def similarity(x: Bag, y: Bag) -> float:
-    """Weighted Jaccard similarity of two bags; 0 if both are empty."""
-    _, at_x, at_y = np.intersect1d(x[0], y[0], assume_unique=True, return_indices=True)
-    shared = np.minimum(x[1][at_x], y[1][at_y]).sum()
-    total = x[1].sum() + y[1].sum() - shared
-    return shared / total if total else 0.0
-
-
-def difference_buckets(hub: Bag, bag: Bag, similar: float) -> np.ndarray:
-    """Buckets in which texts meet that differ from the hub in the same way.
-
-    Features that the text has more of and those that it has less of count as
-    different ones. Each is drawn with a probability in proportion to its weight.
-    """
-    both, at = np.unique(np.concatenate([hub[0], bag[0]]), return_inverse=True)
-    more = np.bincount(at, np.concatenate([-hub[1], bag[1]]), len(both))
-    some = np.flatnonzero(more)
-    if len(some) == 0:
-        return np.zeros(0, np.uint64)
-    features = mix(both[some] + (more[some] > 0).astype(np.uint64))
-    chance = (mix(features[:, None] ^ _SEEDS) >> np.uint64(11)) * 2.0**-53
-    first = (np.log(chance + 2.0**-60) / np.abs(more[some])[:, None]).argmax(axis=0)
-    drawn = mix(features[first] + _SEEDS)
-    near = drawn[:SPLITS] if similar >= NEAR else drawn[:0]
-    far = mix(drawn[:SPLITS] * np.uint64(3) + drawn[SPLITS:]) if similar < FAR else drawn[:0]
-    return np.concatenate([near, far])
-
-
 def link_similar(
     buckets: DataFrame,
     texts: DataFrame,
-    bags: Callable[[pa.Array], list[Bag]],
-    min_similarity: float,
+    similar: Callable[[pa.Array, pa.Array], np.ndarray],
 ) -> DataFrame:
     """Classes (``id``, ``root``) of texts joined by links between bucket mates.
 
     ``buckets`` has ``bucket`` and ``id``, ``texts`` has ``id`` and ``text``, and
-    ``bags`` turns texts into weighted features. Each bucket's members are compared
-    with its hub alone, the text with most mates. If a bucket then still spans several
-    classes, a small one is settled by comparing its members across classes. Those of a
-    larger one are dealt into new buckets by their differences from the hub: edits that
-    two texts share bring them together again, and a large group falls apart. A hub is
-    never met again by the texts dealt out from it, so the rounds end.
+    ``similar`` decides for two arrays of texts. At first each bucket's members
+    are compared with its smallest id alone. While a bucket still spans several
+    classes, more and more of its members become leaders, at last all of them,
+    and each is compared with the members outside its own class. So two similar
+    bucket mates always end in one class, and work grows with the square of a
+    bucket only where its texts are in truth not similar.
     """
-    drawn = stored(buckets, "buckets")
-    sizes = drawn.groupBy("bucket").agg(F.min("id").alias("x"), F.max("id").alias("y"))
+    buckets = stored(buckets, "buckets")  # read twice, and dear to draw
+    heads = buckets.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last"))
     shared = stored(
-        drawn.join(sizes.where("x <> y"), "bucket").select("bucket", "id").distinct(),
+        buckets.join(heads.where("head <> last"), "bucket").select("bucket", "id", "head"),
         "shared-buckets",
-    )
-    mates = (
-        shared.join(shared.groupBy("bucket").agg(F.count("*").alias("n")), "bucket")
-        .groupBy("id")
-        .agg(F.sum("n").alias("mates"))
-    )
+    ).distinct()
+    ids = shared.select("id").distinct()
     wanted = stored(
-        texts.join(mates, "id").groupBy("id").agg(F.first("text").alias("text"), F.first("mates").alias("mates")),
-        "candidate-texts",
+        texts.join(ids, "id").groupBy("id").agg(F.first("text").alias("text")), "candidate-texts"
+    )
+    new = stored(
+        shared.where("id <> head")
+        .select(
+            F.col("head").alias("a"),
+            F.col("id").alias("b"),
+            F.col("head").alias("a_root"),
+            F.col("id").alias("b_root"),
+        )
+        .distinct(),
+        "compared-pairs",
     )
+    pairs = new.select("a", "b")
     classes = wanted.select("id", F.col("id").alias("root"))
-    open_, first_round = shared.join(classes, "id"), True
+    leaders = 1
     while True:
-        sized = open_.join(open_.groupBy("bucket").agg(F.count("*").alias("n")), "bucket")
-        small = F.col("n") <= SMALL_BUCKET
-        by_hub = sized if first_round else sized.where(~small)
-        by_hub = by_hub.join(wanted.select("id", "mates"), "id")
-        hubs = by_hub.groupBy("bucket").agg(F.max(F.struct("mates", "id"))["id"].alias("hub"))
-        pairs = by_hub.join(hubs, "bucket").where("id <> hub").select("hub", "id", (~small).alias("crowded"))
-        if not first_round:
-            few = sized.where(small).select("bucket", "id", "root")
-            others = few.select("bucket", F.col("id").alias("hub"), F.col("root").alias("hub_root"))
-            pairs = pairs.unionAll(
-                few.join(others, "bucket")
-                .where("id < hub and root <> hub_root")
-                .select("hub", "id", F.lit(False))
-            )
-        pairs = stored(pairs.groupBy("hub", "id").agg(F.max("crowded").alias("crowded")), "compared-pairs")
-        found = stored(_compared(pairs, wanted, bags, min_similarity), "links")
         # Links join whole classes, so each round only handles what it adds.
-        a, b = (classes.select(F.col("id").alias(x), F.col("root").alias(y)) for x, y in (("hub", "a"), ("id", "b")))
-        links = found.where("bucket is null").join(a, "hub").join(b, "id").where("a <> b").select("a", "b")
-        joined = connected_components(links).select(F.col("id").alias("root"), F.col("root").alias("next"))
+        links = stored(_verified(new, wanted, similar), "links")
+        joined = connected_components(links).select(
+            F.col("id").alias("root"), F.col("root").alias("next")
+        )
         classes = stored(
-            classes.join(joined, "root", "left").select("id", F.coalesce("next", "root").alias("root")),
+            classes.join(joined, "root", "left").select(
+                "id", F.coalesce("next", "root").alias("root")
+            ),
             "classes",
         )
-        left = found.where("bucket is not null").select("bucket", "id").distinct()
-        if first_round:
-            left = left.unionAll(sized.where(small & (F.col("n") > 2)).select("bucket", "id"))
-        placed = left.join(classes, "id")
-        spread = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"))
-        open_ = stored(placed.join(spread.where("x <> y"), "bucket").select("bucket", "id", "root"), "open-buckets")
-        first_round = False
-        if open_.isEmpty():
+        placed = shared.join(classes, "id").select("bucket", "id", "root")
+        spread = (
+            placed.groupBy("bucket")
+            .agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("size"))
+            .where("x <> y and size > 2")
+            .select("bucket", "size")
+        )
+        open_buckets = stored(placed.join(spread, "bucket"), "open-buckets")
+        largest = open_buckets.agg(F.max("size")).first()[0]
+        if largest is None or leaders >= largest:
             return classes
+        leaders *= LEADER_GROWTH
+        chance = F.pmod(F.xxhash64("bucket", "id"), F.lit(1 << 20)) / (1 << 20)
+        first = open_buckets.where(chance * F.col("size") < leaders).select(
+            "bucket", F.col("id").alias("leader"), F.col("root").alias("leader_root")
+        )
+        in_order = F.col("id") < F.col("leader")
+        new = stored(
+            open_buckets.join(first, "bucket")
+            .where("root <> leader_root")
+            .select(
+                F.least("id", "leader").alias("a"),
+                F.greatest("id", "leader").alias("b"),
+                F.when(in_order, F.col("root")).otherwise(F.col("leader_root")).alias("a_root"),
+                F.when(in_order, F.col("leader_root")).otherwise(F.col("root")).alias("b_root"),
+            )
+            .distinct()
+            .join(pairs, ["a", "b"], "left_anti"),
+            "compared-pairs",
+        )
+        pairs = pairs.unionAll(new.select("a", "b"))
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, bags: Callable, min_similarity: float) -> DataFrame:
-    """Similar pairs, with null as ``bucket``, and new buckets for members of crowded ones."""
+def _verified(pairs: DataFrame, texts: DataFrame, similar: Callable) -> DataFrame:
+    """Links (``a``, ``b``) between the classes of the pairs whose texts are similar."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hubs, ids = (batch.column(c).to_numpy() for c in ("hub", "id"))
-            crowded = batch.column("crowded").to_pylist()
-            linked, dealt, buckets = [], [], [np.zeros(0, np.uint64)]
-            both = zip(bags(batch.column("hub_text")), bags(batch.column("text")), strict=True)
-            for i, (hub, bag) in enumerate(both):
-                similar = similarity(hub, bag)
-                if similar >= min_similarity:
-                    linked.append(i)
-                if crowded[i]:
-                    new = difference_buckets(hub, bag, similar)
-                    buckets.append(mix(new ^ hubs[i : i + 1].view(np.uint64)))
-                    dealt += [i] * len(new)
-            at = np.array(linked + dealt, dtype=np.int64)
-            bucket = np.concatenate([np.zeros(len(linked), np.uint64), *buckets]).view(np.int64)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "hub": pa.array(hubs[at]),
-                    "id": pa.array(ids[at]),
-                    "bucket": pa.array(bucket, mask=np.arange(len(at)) < len(linked)),
-                }
-            )
+            keep = similar(batch.column("a_text"), batch.column("b_text"))
+            roots = batch.select(["a_root", "b_root"]).rename_columns(["a", "b"])
+            yield roots.filter(pa.array(keep, pa.bool_()))
 
-    # A hub with many mates is sent to several tasks, each with a part of them.
-    parts = pairs.groupBy("hub").agg(F.ceil(F.count("*") / HUB_PAIRS).cast("int").alias("parts"))
-    hub_texts = parts.join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub")
-    both = (
-        pairs.join(parts, "hub")
-        .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-        .join(texts.select("id", "text"), "id")
-        .join(
-            hub_texts.select("hub", "hub_text", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")),
-            ["hub", "part"],
-        )
-    )
-    return both.select("hub", "id", "crowded", "hub_text", "text").mapInArrow(
-        compare, "hub bigint, id bigint, bucket bigint"
-    )
+    a, b = (texts.select(F.col("id").alias(c), F.col("text").alias(f"{c}_text")) for c in "ab")
+    both = pairs.join(b, "b").join(a, "a").select("a_root", "b_root", "a_text", "b_text")
+    return both.mapInArrow(check, "a bigint, b bigint")

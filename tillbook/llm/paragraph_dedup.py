@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.linking import Bag, link_similar, only_repeated
+from tillbook.llm.linking import link_similar, only_repeated
 from tillbook.llm.storage import stored
 from tillbook.llm.words import Words, hash_words, in_chunks, mix, shingles, text_buffers
 
@@ -102,11 +102,17 @@ def _signatures(found: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return buckets
 
 
-def shingle_sets(texts: pa.Array) -> list[Bag]:
-    """Each text's distinct five-word shingles, all with the same weight."""
-    found, rows = shingles(hash_words(*text_buffers(texts)))
-    sets = [np.unique(found[i:j]) for i, j in zip(rows[:-1], rows[1:], strict=True)]
-    return [(x, np.ones(len(x))) for x in sets]
+def jaccard(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """Jaccard similarity of the five-word shingles of each pair of texts."""
+    sets = []
+    for texts in (a, b):
+        found, rows = shingles(hash_words(*text_buffers(texts)))
+        sets.append([np.unique(found[i:j]) for i, j in zip(rows[:-1], rows[1:], strict=True)])
+    out = np.zeros(len(a))
+    for i, (x, y) in enumerate(zip(*sets, strict=True)):
+        shared = len(np.intersect1d(x, y, assume_unique=True))
+        out[i] = shared / max(len(x) + len(y) - shared, 1)
+    return out
 
 
 def repeated_passages(
@@ -198,8 +204,7 @@ def repeated_passages(
     classes = link_similar(
         texts.mapInArrow(lambda b: cut(b, "buckets"), "bucket bigint, id bigint"),
         texts.mapInArrow(lambda b: cut(b, "texts"), "id bigint, text string"),
-        shingle_sets,
-        min_similarity,
+        lambda a, b: jaccard(a, b) >= min_similarity,
     )
     place = f"row bigint, key {key}, id bigint, start int, end int, word int, words int"
     paragraphs = rows.mapInArrow(lambda b: cut(b, "places"), place).join(classes, "id", "left")
