@@ -20,7 +20,8 @@ from tillbook.llm.linking import link_similar
 from tillbook.llm.quality_rules import host_verdicts, judge_documents
 from tillbook.llm.sharding import shuffle_into_shards
 from tillbook.llm.toxicity import score_documents, train, train_from_tables
-from tillbook.llm.weighted_minhash import near_duplicates
+from tillbook.llm.weighted_minhash import _bags, _weights, near_duplicates, shingle_rarity
+from tillbook.llm.words import text_buffers
 
 SCHEMA = "doc_id bigint, text string, source string, shard string, row string, key string"
 
@@ -259,6 +260,17 @@ def test_near_copies_are_linked_in_a_large_group_too(spark):
     assert classes == {i: 0 if i < 20 else i for i in range(60)}
 
 
+def test_every_shingle_weighs_by_its_document_frequency(spark):
+    # Made-up texts: the first five words are in all 40, the next in every tenth, the last in one.
+    texts = [f"a b c d e {'f g h i j' if i % 10 == 0 else ''} only{i} k l m n" for i in range(40)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    data, offsets = text_buffers(pa.array(["a b c d e", "f g h i j", "only7 k l m n"]))
+    found, counts, _ = _bags(data, offsets)
+    for n in (1, 13):  # the split of the table doesn't matter
+        weights = _weights(found, counts, shingle_rarity(docs.repartition(n)))
+        assert np.allclose(weights, np.log(41 / np.array([41, 5, 2])) + 1)
+
+
 def test_bucket_mates_are_linked_as_by_all_pairs(spark):
     # Texts are numbers; those at most 1 apart are similar, so classes are runs without gaps.
     rng = random.Random(8)
