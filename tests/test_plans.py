@@ -94,3 +94,12 @@ def test_price_list_is_broadcast_by_size_alone(spark):
             assert ("BroadcastHashJoin" in plan.toString()) == expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_only_rows_of_repeated_keys_are_compared(spark):
+    from tillbook.plans.quarantine import accepted_rows
+    from tillbook.tables import TRANSACTIONS, Tables
+
+    kept = accepted_rows(Tables(spark, data_dir("sf0.001")).txns, TRANSACTIONS)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti, BuildRight" in plan and "LeftSemi, BuildRight" in plan

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.plans import cleaning, forecasting, jobs, rfm
-from tillbook.plans.quarantine import FACT_TARGETS, accepted_rows, load_quarantine
+from tillbook.plans.quarantine import FACT_TARGETS, accepted_rows, all_repeated_keys, load_quarantine
 from tillbook.plans.warehouse import (
     FEED_ORDER,
     TABLE_ORDER,
@@ -66,13 +66,15 @@ def build_warehouse(wh: Warehouse, inputs: Mapping[str, DataFrame], out_dir: str
     old; running the build again gives the result of one uninterrupted run.
     """
     spark = wh.spark
-    publish_report(wh, "set_aside", load_quarantine(inputs))
+    repeated = all_repeated_keys(inputs)
+    publish_report(wh, "set_aside", load_quarantine(inputs, repeated))
     seed_dimensions(wh, inputs["customers"], inputs["products"], inputs["stores"])
     for feed, table in FEED_ORDER:
         spec = FEED_TARGETS[feed]
-        wh.publish(table, merge_rows(wh.table(table), accepted_rows(inputs[feed], spec, raw=True), spec))
+        accepted = accepted_rows(inputs[feed], spec, raw=True, repeated=repeated[feed])
+        wh.publish(table, merge_rows(wh.table(table), accepted, spec))
     for name, spec in FACT_TARGETS.items():
-        wh.publish(spec.name, accepted_rows(inputs[name], spec))
+        wh.publish(spec.name, accepted_rows(inputs[name], spec, repeated=repeated[name]))
     publish_report(wh, "orphan_keys", orphan_report(wh))
 
     tables = {name: wh.table(name) for name in TABLE_ORDER}
