@@ -96,6 +96,12 @@ def test_price_list_is_broadcast_by_size_alone(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_kpis_deal_ids_out_before_dropping_repeats(spark):
+    for name in ("monthly_kpis", "monthly_kpis_by_store"):
+        plan = _plan(spark, name)
+        assert "REPARTITION_BY_NUM" in plan and "Expand" not in plan
+
+
 def test_only_rows_of_repeated_keys_are_compared(spark):
     from tillbook.plans.quarantine import accepted_rows
     from tillbook.tables import TRANSACTIONS, Tables

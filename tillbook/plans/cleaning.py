@@ -137,33 +137,50 @@ def exact_mean(col: str) -> F.Column:
     return cents_to_double(sum_cents(col)) / F.count(col).cast("double")
 
 
+def _kpis(sales: DataFrame, *groups: str) -> DataFrame:
+    """The KPIs of ``sales`` for each combination of ``groups``, none of them NULL.
+
+    Nearly every order id is new, so ids are dealt out before repeats are dropped: a
+    scan task that first gathered its own distinct ids would hold almost all it reads.
+    The number of partitions is given so that they aren't merged into larger ones.
+    """
+    partitions = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sums = sales.groupBy(*groups).agg(
+        F.coalesce(money_sum("amount"), F.lit(0.0)).alias("revenue"),
+        exact_mean("discount_pct").alias("avg_discount"),
+    )
+    ids = F.array(
+        F.struct(F.lit(True).alias("is_order"), F.col("transaction_id").alias("id")),
+        F.struct(F.lit(False).alias("is_order"), F.col("customer_id").alias("id")),
+    )
+    counts = (
+        sales.select(*groups, F.inline(ids))
+        .where("id is not null")
+        .repartition(partitions, *groups, "is_order", "id")
+        .distinct()
+        .groupBy(*groups)
+        .agg(F.count_if("is_order").alias("orders"), F.count_if(~F.col("is_order")).alias("customers"))
+    )
+    none = F.lit(0).cast("bigint")
+    return sums.join(counts, list(groups), "left").select(
+        *groups,
+        F.coalesce("orders", none).alias("orders"),
+        "revenue",
+        "avg_discount",
+        F.coalesce("customers", none).alias("customers"),
+    )
+
+
 def monthly_kpis(clean: DataFrame) -> DataFrame:
     """Orders, cleaned revenue, mean discount and distinct customers per month."""
-    return (
-        clean.filter(F.col("transaction_date").isNotNull())
-        .groupBy(month_start("transaction_date").alias("month"))
-        .agg(
-            F.count_distinct("transaction_id").alias("orders"),
-            F.coalesce(money_sum("amount"), F.lit(0.0)).alias("revenue"),
-            exact_mean("discount_pct").alias("avg_discount"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-        .orderBy("month")
-    )
+    sales = clean.filter(F.col("transaction_date").isNotNull())
+    return _kpis(sales.withColumn("month", month_start("transaction_date")), "month").orderBy("month")
 
 
 def monthly_kpis_by_store(clean: DataFrame) -> DataFrame:
     """:func:`monthly_kpis` per store; unknown stores are kept under their id."""
-    return (
-        clean.filter(F.col("transaction_date").isNotNull() & F.col("store_id").isNotNull())
-        .groupBy("store_id", month_start("transaction_date").alias("month"))
-        .agg(
-            F.count_distinct("transaction_id").alias("orders"),
-            F.coalesce(money_sum("amount"), F.lit(0.0)).alias("revenue"),
-            exact_mean("discount_pct").alias("avg_discount"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-    )
+    sales = clean.filter(F.col("transaction_date").isNotNull() & F.col("store_id").isNotNull())
+    return _kpis(sales.withColumn("month", month_start("transaction_date")), "store_id", "month")
 
 
 def revenue_reconciliation(txns: DataFrame, products: DataFrame) -> DataFrame:
