@@ -102,6 +102,11 @@ def test_kpis_deal_ids_out_before_dropping_repeats(spark):
         assert "REPARTITION_BY_NUM" in plan and "Expand" not in plan
 
 
+def test_cube_expands_cells_and_not_sales(spark):
+    plan = _plan(spark, "sales_cube")
+    assert plan.split("== Initial Plan ==")[0].count("Expand ") == 1
+
+
 def test_only_rows_of_repeated_keys_are_compared(spark):
     from tillbook.plans.quarantine import accepted_rows
     from tillbook.tables import TRANSACTIONS, Tables
