@@ -20,8 +20,8 @@ from tillbook.llm.linking import link_similar
 from tillbook.llm.quality_rules import host_verdicts, judge_documents
 from tillbook.llm.sharding import shuffle_into_shards
 from tillbook.llm.toxicity import score_documents, train, train_from_tables
-from tillbook.llm.weighted_minhash import _bags, _weights, near_duplicates, shingle_rarity
-from tillbook.llm.words import text_buffers
+from tillbook.llm.weighted_minhash import _bags, _weights, near_duplicates, shingle_rarity, weighted_jaccard
+from tillbook.llm.words import distinct_shingles, text_buffers
 
 SCHEMA = "doc_id bigint, text string, source string, shard string, row string, key string"
 
@@ -294,6 +294,31 @@ def test_bucket_mates_are_linked_as_by_all_pairs(spark):
     assert sorted(classes.values(), key=min) == runs
 
 
+def test_texts_that_merely_resemble_each_other_are_not_compared(spark):
+    # Made-up copies of one text: the first 30 have one edit, the others so many that they are like none.
+    base, texts = prose(300, 200).split(), []
+    for i in range(150):
+        words = list(base)
+        for at in range(i % 7, 200, 200 if i < 30 else 25):
+            words[at] = f"edit{i}"
+        texts.append((i, " ".join(words)))
+    texts = spark.createDataFrame(texts, "id bigint, text string")
+    compared = spark.sparkContext.accumulator(0)
+
+    def bags(data, offsets):
+        found, counts, ranges = distinct_shingles(data, offsets)
+        return found, counts.astype(float), ranges
+
+    def similar(a, b):
+        compared.add(len(a))
+        return weighted_jaccard(a, b, None) >= 0.8
+
+    rows = link_similar(texts.selectExpr("1L as bucket", "id"), texts, similar, bags, 0.8).collect()
+    assert len(rows) == 150 and len({r.root for r in rows}) == 121
+    assert len({r.root for r in rows if r.id < 30}) == 1
+    assert compared.value < 300  # of 11,175 pairs
+
+
 def test_quoted_passages_are_found_after_their_first_occurrence(spark):
     passage = prose(99, 70)
     texts = [f"{prose(i, 40)} {passage}\n{prose(i + 20, 30)}" for i in range(10)] + [prose(77, 100)]
