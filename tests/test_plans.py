@@ -102,6 +102,11 @@ def test_kpis_deal_ids_out_before_dropping_repeats(spark):
         assert "REPARTITION_BY_NUM" in plan and "Expand" not in plan
 
 
+def test_rfm_metrics_deal_sales_out_before_joining_repeats(spark):
+    scan_stage = _plan(spark, "rfm_metrics").split("REPARTITION_BY_NUM")[1]
+    assert "keys=[customer_id" not in scan_stage.split("BroadcastExchange")[0]
+
+
 def test_cube_expands_cells_and_not_sales(spark):
     plan = _plan(spark, "sales_cube")
     assert plan.split("== Initial Plan ==")[0].count("Expand ") == 1

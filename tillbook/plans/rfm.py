@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import cents, cents_to_double
 from tillbook.operators.ranking import (
     QUINTILE_POINTS,
     bin_by_edges,
@@ -30,6 +31,8 @@ from tillbook.plans.cleaning import CLEAN_TRANSACTIONS_SQL, money_sum
 
 TOP_CUSTOMERS = 5
 MARKER_DIVISOR = 50.0
+#: A customer's sales are dealt to so many tasks, so that one with very many fills none.
+LOTS = 8
 
 
 def rfm_metrics(clean: DataFrame) -> DataFrame:
@@ -38,16 +41,30 @@ def rfm_metrics(clean: DataFrame) -> DataFrame:
     The recency anchor is the latest date over all cleaned rows, including
     rows without a customer: a one-row aggregate (partial maxima, no shuffle
     by key) attached by broadcast.
+
+    Nearly every transaction id is new, so sales are dealt out before repeats are joined: a
+    scan task that first gathered its own distinct ids would hold almost all it reads. The
+    number of partitions is given so that they aren't merged into larger ones.
     """
     anchor = clean.agg(F.max("transaction_date").alias("_anchor"))
-    known = (
+    partitions = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    orders = (
         clean.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.max("transaction_date").alias("_last"),
-            F.count_distinct("transaction_id").alias("frequency"),
-            F.coalesce(money_sum("amount"), F.lit(0.0)).alias("monetary"),
+        .select(
+            "customer_id",
+            F.pmod(F.xxhash64("transaction_id"), F.lit(LOTS)).cast("int").alias("_lot"),
+            "transaction_id",
+            "transaction_date",
+            cents("amount").alias("_cents"),
         )
+        .repartition(partitions, "customer_id", "_lot")
+        .groupBy("customer_id", "_lot", "transaction_id")
+        .agg(F.max("transaction_date").alias("_last"), F.sum("_cents").alias("_cents"))
+    )
+    known = orders.groupBy("customer_id").agg(
+        F.max("_last").alias("_last"),
+        F.count("transaction_id").alias("frequency"),
+        F.coalesce(cents_to_double(F.sum("_cents")), F.lit(0.0)).alias("monetary"),
     )
     return known.crossJoin(F.broadcast(anchor)).select(
         "customer_id",
