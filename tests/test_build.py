@@ -11,7 +11,7 @@ import pytest
 from helpers import data_dir
 from pyspark.sql import functions as F
 
-from tillbook.plans import nightly, quarantine
+from tillbook.plans import cleaning, nightly, quarantine, reports, rfm
 from tillbook.plans.warehouse import TABLE_ORDER, Warehouse
 from tillbook.sources.versions import VersionedDataset
 from tillbook.tables import INVENTORY, STORES, TRANSACTIONS, Tables
@@ -93,6 +93,20 @@ def test_a_second_build_gives_the_same_result(spark, scratch_dir):
     assert VersionedDataset(spark, f"{wh.root}/_reports/set_aside").read().count() > 0
 
 
+def test_reports_of_unique_sales_count_orders_without_gathering_their_ids(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    sales = quarantine.accepted_rows(t.txns, TRANSACTIONS).localCheckpoint()
+    clean = cleaning.clean_transactions(sales, t.products).localCheckpoint()
+    for report in (
+        lambda unique: cleaning.monthly_kpis(clean, unique),
+        lambda unique: rfm.rfm_metrics(clean, unique),
+        lambda unique: reports.store_performance(sales, t.stores, unique),
+    ):
+        assert sorted(report(True).collect()) == sorted(report(False).collect())
+        plan = report(True)._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.splitlines() if "keys=" in line and "transaction_id" in line.split("functions=")[0]]
+
+
 def test_dropping_versions_can_stop_anywhere(spark, scratch_dir, monkeypatch):
     data = VersionedDataset(spark, os.path.join(scratch_dir, "t"))
     assert data.drop_replaced() == []

@@ -137,24 +137,25 @@ def exact_mean(col: str) -> F.Column:
     return cents_to_double(sum_cents(col)) / F.count(col).cast("double")
 
 
-def _kpis(sales: DataFrame, *groups: str) -> DataFrame:
+def _kpis(sales: DataFrame, *groups: str, unique_ids: bool = False) -> DataFrame:
     """The KPIs of ``sales`` for each combination of ``groups``, none of them NULL.
 
     Nearly every order id is new, so ids are dealt out before repeats are dropped: a
     scan task that first gathered its own distinct ids would hold almost all it reads.
-    The number of partitions is given so that they aren't merged into larger ones.
+    The number of partitions is given so that they aren't merged into larger ones. With
+    ``unique_ids`` no transaction id repeats, so orders are counted where they are read.
     """
     partitions = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sums = sales.groupBy(*groups).agg(
         F.coalesce(money_sum("amount"), F.lit(0.0)).alias("revenue"),
         exact_mean("discount_pct").alias("avg_discount"),
+        F.count("transaction_id").alias("_sales"),
     )
-    ids = F.array(
-        F.struct(F.lit(True).alias("is_order"), F.col("transaction_id").alias("id")),
-        F.struct(F.lit(False).alias("is_order"), F.col("customer_id").alias("id")),
-    )
+    ids = [F.struct(F.lit(False).alias("is_order"), F.col("customer_id").alias("id"))]
+    if not unique_ids:
+        ids.append(F.struct(F.lit(True).alias("is_order"), F.col("transaction_id").alias("id")))
     counts = (
-        sales.select(*groups, F.inline(ids))
+        sales.select(*groups, F.inline(F.array(*ids)))
         .where("id is not null")
         .repartition(partitions, *groups, "is_order", "id")
         .distinct()
@@ -164,17 +165,21 @@ def _kpis(sales: DataFrame, *groups: str) -> DataFrame:
     none = F.lit(0).cast("bigint")
     return sums.join(counts, list(groups), "left").select(
         *groups,
-        F.coalesce("orders", none).alias("orders"),
+        (F.col("_sales") if unique_ids else F.coalesce("orders", none)).alias("orders"),
         "revenue",
         "avg_discount",
         F.coalesce("customers", none).alias("customers"),
     )
 
 
-def monthly_kpis(clean: DataFrame) -> DataFrame:
-    """Orders, cleaned revenue, mean discount and distinct customers per month."""
+def monthly_kpis(clean: DataFrame, unique_ids: bool = False) -> DataFrame:
+    """Orders, cleaned revenue, mean discount and distinct customers per month.
+
+    ``unique_ids`` tells that no transaction id repeats in ``clean``.
+    """
     sales = clean.filter(F.col("transaction_date").isNotNull())
-    return _kpis(sales.withColumn("month", month_start("transaction_date")), "month").orderBy("month")
+    sales = sales.withColumn("month", month_start("transaction_date"))
+    return _kpis(sales, "month", unique_ids=unique_ids).orderBy("month")
 
 
 def monthly_kpis_by_store(clean: DataFrame) -> DataFrame:

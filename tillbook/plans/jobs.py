@@ -129,11 +129,13 @@ def sales_reports_job(
     stores: DataFrame,
     inventory: DataFrame,
     out_dir: str,
+    unique_ids: bool = False,
 ) -> DataFrame:
     """Run the five warehouse reports and write each as a Parquet dataset.
 
     Each dataset is written in its report's order (the sort is the last
-    operator before the write). Returns ``report_name, row_count``.
+    operator before the write). ``unique_ids`` tells that no transaction id repeats in
+    ``txns``. Returns ``report_name, row_count``.
     """
     spark = txns.sparkSession
     out = out_dir.rstrip("/")
@@ -142,7 +144,7 @@ def sales_reports_job(
         "top_products": reports.top_products(txns, products),
         "customer_spend_tiers": reports.customer_spend_tiers(txns, customers),
         "low_stock": reports.low_stock(inventory, products),
-        "store_performance": reports.store_performance(txns, stores),
+        "store_performance": reports.store_performance(txns, stores, unique_ids),
     }
     counts = {name: write_dataset(df, f"{out}/{name}") for name, df in frames.items()}
     return _counts(spark, counts, "report_name")

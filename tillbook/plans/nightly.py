@@ -79,7 +79,10 @@ def build_warehouse(wh: Warehouse, inputs: Mapping[str, DataFrame], out_dir: str
 
     tables = {name: wh.table(name) for name in TABLE_ORDER}
     jobs.sales_reports_job(
-        tables["transactions"], *(tables[t] for t in ("products", "customers", "stores", "inventory")), out_dir
+        tables["transactions"],
+        *(tables[t] for t in ("products", "customers", "stores", "inventory")),
+        out_dir,
+        unique_ids=True,  # accepted_rows keeps one row of each
     )
     rows = [_summary(name, df, TABLE_TOTALS.get(name)) for name, df in tables.items()]
     for name, measure in REPORT_TOTALS.items():
@@ -87,10 +90,13 @@ def build_warehouse(wh: Warehouse, inputs: Mapping[str, DataFrame], out_dir: str
     return spark.createDataFrame(rows, "dataset string, row_count bigint, total decimal(38,2)")
 
 
-def write_batch_results(txns: DataFrame, products: DataFrame, out_dir: str) -> DataFrame:
+def write_batch_results(
+    txns: DataFrame, products: DataFrame, out_dir: str, unique_ids: bool = False
+) -> DataFrame:
     """The cleaned fact and the KPIs, forecast and RFM scores made from it, as Parquet.
 
-    Returns ``dataset, row_count, total``. A failed step leaves the earlier results.
+    ``unique_ids`` tells that no transaction id repeats in ``txns``. Returns
+    ``dataset, row_count, total``. A failed step leaves the earlier results.
     """
     spark = txns.sparkSession
 
@@ -99,12 +105,12 @@ def write_batch_results(txns: DataFrame, products: DataFrame, out_dir: str) -> D
         return spark.read.parquet(f"{out_dir}/{name}")
 
     clean = written("clean_transactions", cleaning.clean_transactions(txns, products))
-    kpis = written("monthly_kpis", cleaning.monthly_kpis(clean))
+    kpis = written("monthly_kpis", cleaning.monthly_kpis(clean, unique_ids))
     results = {
         "clean_transactions": clean,
         "monthly_kpis": kpis,
         "forecast_next_month": written("forecast_next_month", forecasting.forecast_series(kpis)),
-        "rfm_scores": written("rfm_scores", rfm.rfm_scores(rfm.rfm_metrics(clean))),
+        "rfm_scores": written("rfm_scores", rfm.rfm_scores(rfm.rfm_metrics(clean, unique_ids))),
     }
     rows = [_summary(name, df, BATCH_TOTALS[name]) for name, df in results.items()]
     return spark.createDataFrame(rows, "dataset string, row_count bigint, total decimal(38,2)")
@@ -117,5 +123,6 @@ def nightly_run(wh: Warehouse, inputs: Mapping[str, DataFrame], out_dir: str) ->
     ``dataset, row_count, total``. A failing step raises; what was published before stays.
     """
     built = build_warehouse(wh, inputs, f"{out_dir}/reports")
-    batch = write_batch_results(wh.table("transactions"), wh.table("products"), f"{out_dir}/batch")
+    sales, products = wh.table("transactions"), wh.table("products")
+    batch = write_batch_results(sales, products, f"{out_dir}/batch", unique_ids=True)
     return built.unionByName(batch).withColumn("total", F.col("total").cast("double"))

@@ -35,7 +35,7 @@ MARKER_DIVISOR = 50.0
 LOTS = 8
 
 
-def rfm_metrics(clean: DataFrame) -> DataFrame:
+def rfm_metrics(clean: DataFrame, unique_ids: bool = False) -> DataFrame:
     """Per customer: days since last purchase, distinct transactions, cleaned spend.
 
     The recency anchor is the latest date over all cleaned rows, including
@@ -44,23 +44,24 @@ def rfm_metrics(clean: DataFrame) -> DataFrame:
 
     Nearly every transaction id is new, so sales are dealt out before repeats are joined: a
     scan task that first gathered its own distinct ids would hold almost all it reads. The
-    number of partitions is given so that they aren't merged into larger ones.
+    number of partitions is given so that they aren't merged into larger ones. With
+    ``unique_ids`` no transaction id repeats, and sales are added up where they are read.
     """
     anchor = clean.agg(F.max("transaction_date").alias("_anchor"))
-    partitions = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    orders = (
-        clean.filter(F.col("customer_id").isNotNull())
-        .select(
-            "customer_id",
-            F.pmod(F.xxhash64("transaction_id"), F.lit(LOTS)).cast("int").alias("_lot"),
-            "transaction_id",
-            "transaction_date",
-            cents("amount").alias("_cents"),
-        )
-        .repartition(partitions, "customer_id", "_lot")
-        .groupBy("customer_id", "_lot", "transaction_id")
-        .agg(F.max("transaction_date").alias("_last"), F.sum("_cents").alias("_cents"))
+    orders = clean.filter(F.col("customer_id").isNotNull()).select(
+        "customer_id",
+        F.pmod(F.xxhash64("transaction_id"), F.lit(LOTS)).cast("int").alias("_lot"),
+        "transaction_id",
+        F.col("transaction_date").alias("_last"),
+        cents("amount").alias("_cents"),
     )
+    if not unique_ids:
+        partitions = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        orders = (
+            orders.repartition(partitions, "customer_id", "_lot")
+            .groupBy("customer_id", "_lot", "transaction_id")
+            .agg(F.max("_last").alias("_last"), F.sum("_cents").alias("_cents"))
+        )
     known = orders.groupBy("customer_id").agg(
         F.max("_last").alias("_last"),
         F.count("transaction_id").alias("frequency"),
