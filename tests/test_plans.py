@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from helpers import data_dir
 
@@ -107,6 +109,16 @@ def test_rfm_metrics_deal_sales_out_before_joining_repeats(spark):
     assert "keys=[customer_id" not in scan_stage.split("BroadcastExchange")[0]
 
 
+@pytest.mark.parametrize("name", ["monthly_kpis", "rfm_metrics"])
+def test_more_sales_are_dealt_to_more_tasks(spark, monkeypatch, name):
+    from tillbook.plans import cleaning
+
+    sales = q.clean_transactions(spark, data_dir("sf0.001")).count()
+    monkeypatch.setattr(cleaning, "SALES_PER_TASK", sales // 20)
+    dealt = re.search(r"(\d+)\), REPARTITION_BY_NUM", _plan(spark, name))
+    assert int(dealt[1]) >= 20
+
+
 def test_cube_expands_cells_and_not_sales(spark):
     plan = _plan(spark, "sales_cube")
     assert plan.split("== Initial Plan ==")[0].count("Expand ") == 1

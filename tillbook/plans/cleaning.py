@@ -36,6 +36,9 @@ CLEAN_COLUMNS = [
 # Upper bound of a valid discount fraction (both ends kept).
 MAX_DISCOUNT = 0.9
 
+#: A task that drops repeated order ids gets about so many sales.
+SALES_PER_TASK = 1_000_000
+
 
 def price_list(products: DataFrame) -> DataFrame:
     """``product_id -> unit_price`` (double); fails the query on a repeated id."""
@@ -137,15 +140,21 @@ def exact_mean(col: str) -> F.Column:
     return cents_to_double(sum_cents(col)) / F.count(col).cast("double")
 
 
+def tasks_for(sales: DataFrame) -> int:
+    """Into how many tasks to deal ``sales``, so that more sales need no larger tasks."""
+    least = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, -(-sales.count() // SALES_PER_TASK))
+
+
 def _kpis(sales: DataFrame, *groups: str, unique_ids: bool = False) -> DataFrame:
     """The KPIs of ``sales`` for each combination of ``groups``, none of them NULL.
 
     Nearly every order id is new, so ids are dealt out before repeats are dropped: a
     scan task that first gathered its own distinct ids would hold almost all it reads.
-    The number of partitions is given so that they aren't merged into larger ones. With
-    ``unique_ids`` no transaction id repeats, so orders are counted where they are read.
+    The number of partitions is given so that they aren't merged into larger ones, and
+    grows with the sales, which are counted first. With ``unique_ids`` no transaction id
+    repeats, so orders are counted where they are read.
     """
-    partitions = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sums = sales.groupBy(*groups).agg(
         F.coalesce(money_sum("amount"), F.lit(0.0)).alias("revenue"),
         exact_mean("discount_pct").alias("avg_discount"),
@@ -157,7 +166,7 @@ def _kpis(sales: DataFrame, *groups: str, unique_ids: bool = False) -> DataFrame
     counts = (
         sales.select(*groups, F.inline(F.array(*ids)))
         .where("id is not null")
-        .repartition(partitions, *groups, "is_order", "id")
+        .repartition(tasks_for(sales), *groups, "is_order", "id")
         .distinct()
         .groupBy(*groups)
         .agg(F.count_if("is_order").alias("orders"), F.count_if(~F.col("is_order")).alias("customers"))

@@ -27,7 +27,7 @@ from tillbook.operators.ranking import (
     percentile_values,
     rank_within,
 )
-from tillbook.plans.cleaning import CLEAN_TRANSACTIONS_SQL, money_sum
+from tillbook.plans.cleaning import CLEAN_TRANSACTIONS_SQL, money_sum, tasks_for
 
 TOP_CUSTOMERS = 5
 MARKER_DIVISOR = 50.0
@@ -44,8 +44,9 @@ def rfm_metrics(clean: DataFrame, unique_ids: bool = False) -> DataFrame:
 
     Nearly every transaction id is new, so sales are dealt out before repeats are joined: a
     scan task that first gathered its own distinct ids would hold almost all it reads. The
-    number of partitions is given so that they aren't merged into larger ones. With
-    ``unique_ids`` no transaction id repeats, and sales are added up where they are read.
+    number of partitions is given so that they aren't merged into larger ones, and grows
+    with the sales, which are counted first. With ``unique_ids`` no transaction id repeats,
+    and sales are added up where they are read.
     """
     anchor = clean.agg(F.max("transaction_date").alias("_anchor"))
     orders = clean.filter(F.col("customer_id").isNotNull()).select(
@@ -56,9 +57,8 @@ def rfm_metrics(clean: DataFrame, unique_ids: bool = False) -> DataFrame:
         cents("amount").alias("_cents"),
     )
     if not unique_ids:
-        partitions = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         orders = (
-            orders.repartition(partitions, "customer_id", "_lot")
+            orders.repartition(tasks_for(clean), "customer_id", "_lot")
             .groupBy("customer_id", "_lot", "transaction_id")
             .agg(F.max("_last").alias("_last"), F.sum("_cents").alias("_cents"))
         )
