@@ -271,6 +271,17 @@ def test_every_shingle_weighs_by_its_document_frequency(spark):
         assert np.allclose(weights, np.log(41 / np.array([41, 5, 2])) + 1)
 
 
+def test_rare_shingles_keep_their_own_frequency_in_a_large_table(spark):
+    # Made-up texts of 400 random words: together they have more shingles than hashes of 20 bits.
+    text = "concat_ws(' ', transform(sequence(1, 400), i -> hex(xxhash64(id, i)))) as text"
+    docs = spark.range(4000).selectExpr(text).unionAll(spark.createDataFrame([("a b c d e",)] * 2, "text string"))
+    rare = docs.first().text.split()[:5]
+    data, offsets = text_buffers(pa.array([" ".join(rare), "a b c d e"]))
+    found, counts, _ = _bags(data, offsets)
+    weights = _weights(found, counts, shingle_rarity(docs))
+    assert np.allclose(weights, np.log(4003 / np.array([2, 3])) + 1)
+
+
 def test_bucket_mates_are_linked_as_by_all_pairs(spark):
     # Texts are numbers; those at most 1 apart are similar, so classes are runs without gaps.
     rng = random.Random(8)
